@@ -5,7 +5,7 @@ Every entry is a function ``(spark, tables_dir) -> DataFrame``.
 
 from __future__ import annotations
 
-from refundline.plans import claim_intake
+from refundline.plans import claim_intake, fixed_width_intake
 
 JOBS = {
     "parse_feed_file_names": claim_intake.parse_feed_file_names,
@@ -19,4 +19,7 @@ JOBS = {
     "normalize_claims": claim_intake.normalize_claims,
     "intake_outcome_counts": claim_intake.intake_outcome_counts,
     "ingest_claim_files": claim_intake.ingest_claim_files,
+    "parse_fixed_width": fixed_width_intake.parse_fixed_width,
+    "duplicate_control_members": fixed_width_intake.duplicate_control_members,
+    "ingest_fixed_width_claims": fixed_width_intake.ingest_fixed_width_claims,
 }
