@@ -5,9 +5,10 @@ Every entry is a function ``(spark, tables_dir) -> DataFrame``.
 
 from __future__ import annotations
 
-from refundline.plans import claim_intake, fixed_width_intake
+from refundline.plans import bank, claim_intake, claim_state, fixed_width_intake, partners, responses
 
 JOBS = {
+    # Parquet claim-file intake
     "parse_feed_file_names": claim_intake.parse_feed_file_names,
     "source_code_lookup": claim_intake.source_code_lookup,
     "claim_control_duplicates": claim_intake.claim_control_duplicates,
@@ -19,7 +20,32 @@ JOBS = {
     "normalize_claims": claim_intake.normalize_claims,
     "intake_outcome_counts": claim_intake.intake_outcome_counts,
     "ingest_claim_files": claim_intake.ingest_claim_files,
+    # Fixed-width intake
     "parse_fixed_width": fixed_width_intake.parse_fixed_width,
     "duplicate_control_members": fixed_width_intake.duplicate_control_members,
     "ingest_fixed_width_claims": fixed_width_intake.ingest_fixed_width_claims,
+    # Stored claims
+    "claims_by_location": claim_state.claims_by_location,
+    "map_payment_pref": claim_state.map_payment_pref,
+    "product_drug_lookup": claim_state.product_drug_lookup,
+    "build_claim_numbers": claim_state.build_claim_numbers,
+    "mfr_cast_key_match": claim_state.mfr_cast_key_match,
+    "partner_workload": claim_state.partner_workload,
+    "attach_manufacturer_ref": claim_state.attach_manufacturer_ref,
+    "forward_fill_process_date": claim_state.forward_fill_process_date,
+    # Partners
+    "partner_roster": partners.partner_roster,
+    "notice_file_names": partners.notice_file_names,
+    # Responses
+    "latest_response": responses.latest_response,
+    "latest_response_independent": responses.latest_response_independent,
+    "latest_unsent_error": responses.latest_unsent_error,
+    "repeated_responses": responses.repeated_responses,
+    "orphan_responses": responses.orphan_responses,
+    # Bank extract
+    "changed_since_last_export": bank.changed_since_last_export,
+    "bank_extract_incremental": bank.bank_extract_incremental,
+    "bank_extract_snapshot": bank.bank_extract_snapshot,
+    "last_export_by_type": bank.last_export_by_type,
+    "assert_required_columns": bank.assert_required_columns,
 }
