@@ -5,7 +5,7 @@ Every entry is a function ``(spark, tables_dir) -> DataFrame``.
 
 from __future__ import annotations
 
-from refundline.plans import bank, claim_intake, claim_state, fixed_width_intake, partners, responses
+from refundline.plans import bank, claim_intake, claim_state, fixed_width_intake, notices, partners, responses
 
 JOBS = {
     # Parquet claim-file intake
@@ -48,4 +48,17 @@ JOBS = {
     "bank_extract_snapshot": bank.bank_extract_snapshot,
     "last_export_by_type": bank.last_export_by_type,
     "assert_required_columns": bank.assert_required_columns,
+    # Notice run
+    "new_claim_notices": notices.new_claim_notices,
+    "resend_notices": notices.resend_notices,
+    "error_notices": notices.error_notices,
+    "missing_partners": notices.missing_partners,
+    "heartbeat_rows": notices.heartbeat_rows,
+    "notice_run": notices.notice_run,
+    "partner_file_counts": notices.partner_file_counts,
+    "enforce_notice_contract": notices.enforce_notice_contract,
+    "resolution_messages": notices.resolution_messages,
+    "advance_location": notices.advance_location,
+    "set_first_notice_date": notices.set_first_notice_date,
+    "mark_errors_sent": notices.mark_errors_sent,
 }

@@ -92,3 +92,34 @@ def number_keys(
     if next_col:
         out = out.withColumnRenamed("_next", next_col)
     return out.drop("_n", "_first", "_k", "_next")
+
+
+def number_within(
+    df: DataFrame,
+    partition: Sequence[str],
+    order_keys: Sequence[Column],
+    segments: Sequence[Column],
+    out_col: str,
+) -> DataFrame:
+    """Row numbers from 1 inside each partition, in ``order_keys`` order, split over segments.
+
+    ``segments`` are order-preserving prefixes of ``order_keys``.  Rows are
+    counted per (partition, segment); a running sum over that small table
+    gives each segment's offset, and a window inside each segment adds the
+    local rank.  A partition holding most of the rows is thus numbered by many
+    tasks, with the same result as one ordered ``row_number``.
+    """
+    seg_cols = [f"_nseg{i}" for i in range(len(segments))]
+    key_cols = [f"_nord{i}" for i in range(len(order_keys))]
+    staged = df.select("*", *[s.alias(n) for s, n in zip(segments, seg_cols)],
+                       *[k.alias(n) for k, n in zip(order_keys, key_cols)])
+    group = [*partition, *seg_cols]
+    counts = staged.groupBy(*group).agg(F.count(F.lit(1)).alias("_cnt"))
+    before = Window.partitionBy(*partition).orderBy(*seg_cols).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(*[F.col(c).alias(f"_o{i}") for i, c in enumerate(group)],
+                            F.coalesce(F.sum("_cnt").over(before), F.lit(0)).alias("_offset"))
+    cond = [staged[c].eqNullSafe(F.col(f"_o{i}")) for i, c in enumerate(group)]
+    joined = staged.join(offsets, cond, "inner").drop(*[f"_o{i}" for i in range(len(group))])
+    inner = Window.partitionBy(*group).orderBy(*key_cols)
+    out = joined.withColumn(out_col, (F.col("_offset") + F.row_number().over(inner)).cast("int"))
+    return out.drop("_offset", *seg_cols, *key_cols)
