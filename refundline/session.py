@@ -17,12 +17,26 @@ RECOMMENDED_CONF = {
     "spark.ui.enabled": "false",
 }
 
+# Optimizer settings the jobs rely on.  Constraint inference grows
+# super-linearly with the wide, many-alias projections that parse
+# fixed-width layouts (tens of seconds of planning for one job), and the
+# jobs gain nothing from it, so it is turned off for sessions running them.
+JOB_SQL_CONF = {
+    "spark.sql.constraintPropagation.enabled": "false",
+}
+
+
+def apply_job_settings(spark: SparkSession) -> None:
+    for k, v in JOB_SQL_CONF.items():
+        if spark.conf.get(k, None) != v:
+            spark.conf.set(k, v)
+
 
 def build_session(app_name: str = "refundline", master: str | None = None, **conf: str) -> SparkSession:
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    for k, v in {**RECOMMENDED_CONF, **conf}.items():
+    for k, v in {**RECOMMENDED_CONF, **JOB_SQL_CONF, **conf}.items():
         builder = builder.config(k, v)
     return builder.getOrCreate()
 

@@ -6,6 +6,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from refundline.session import apply_job_settings
+
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(os.path.join(tables_dir, f"{name}.parquet"))
@@ -15,6 +17,7 @@ class Tables:
     """Lazy access to the tables of one folder: ``Tables(spark, path).claim``."""
 
     def __init__(self, spark: SparkSession, tables_dir: str):
+        apply_job_settings(spark)
         self.spark = spark
         self.tables_dir = tables_dir
         self._frames: dict[str, DataFrame] = {}
