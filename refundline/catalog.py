@@ -5,7 +5,9 @@ Every entry is a function ``(spark, tables_dir) -> DataFrame``.
 
 from __future__ import annotations
 
-from refundline.plans import bank, claim_intake, claim_state, fixed_width_intake, notices, partners, responses
+from refundline.plans import (
+    bank, claim_intake, claim_state, fixed_width_intake, notices, partners, payments, receipts, responses,
+)
 
 JOBS = {
     # Parquet claim-file intake
@@ -61,4 +63,20 @@ JOBS = {
     "advance_location": notices.advance_location,
     "set_first_notice_date": notices.set_first_notice_date,
     "mark_errors_sent": notices.mark_errors_sent,
+    # Payment feedback and payment request
+    "gate_feedback_file_names": payments.gate_feedback_file_names,
+    "load_payment_feedback": payments.load_payment_feedback,
+    "known_payee_feedback": payments.known_payee_feedback,
+    "unknown_payee_feedback": payments.unknown_payee_feedback,
+    "latest_feedback_per_payee": payments.latest_feedback_per_payee,
+    "classify_holds": payments.classify_holds,
+    "hold_policy_matrix": payments.hold_policy_matrix,
+    "feedback_file_counts": payments.feedback_file_counts,
+    "payment_request_run": payments.payment_request_run,
+    "update_claim_location": payments.update_claim_location,
+    "replace_claim_messages": payments.replace_claim_messages,
+    # Receipt run
+    "receipt_run": receipts.receipt_run,
+    "require_complete_receipts": receipts.require_complete_receipts,
+    "append_location_history": receipts.append_location_history,
 }
