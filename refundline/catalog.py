@@ -6,7 +6,7 @@ Every entry is a function ``(spark, tables_dir) -> DataFrame``.
 from __future__ import annotations
 
 from refundline.plans import (
-    bank, claim_intake, claim_state, fixed_width_intake, notices, partners, payments, receipts, responses,
+    bank, claim_intake, claim_state, fixed_width_intake, messages, notices, partners, payments, receipts, responses,
 )
 
 JOBS = {
@@ -79,4 +79,9 @@ JOBS = {
     "receipt_run": receipts.receipt_run,
     "require_complete_receipts": receipts.require_complete_receipts,
     "append_location_history": receipts.append_location_history,
+    # Claim queue
+    "publish_claim_messages": messages.publish_claim_messages,
+    "consume_claim_messages": messages.consume_claim_messages,
+    "claim_message_dead_letters": messages.claim_message_dead_letters,
+    "latest_message_by_id": messages.latest_message_by_id,
 }
