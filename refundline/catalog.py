@@ -6,7 +6,8 @@ Every entry is a function ``(spark, tables_dir) -> DataFrame``.
 from __future__ import annotations
 
 from refundline.plans import (
-    bank, claim_intake, claim_state, fixed_width_intake, messages, notices, partners, payments, receipts, responses,
+    bank, claim_intake, claim_state, fixed_width_intake, messages, notices, partners, payments, prices, receipts,
+    responses,
 )
 
 JOBS = {
@@ -84,4 +85,7 @@ JOBS = {
     "consume_claim_messages": messages.consume_claim_messages,
     "claim_message_dead_letters": messages.claim_message_dead_letters,
     "latest_message_by_id": messages.latest_message_by_id,
+    # Negotiated prices
+    "price_file_status": prices.price_file_status,
+    "load_price_list": prices.load_price_list,
 }
