@@ -29,6 +29,7 @@ from refundline.plans.notice_rows import (
     claim_side, default_mapping, manufacturers, pricing_rows, public, strict_violation, to_notice_rows,
 )
 from refundline.plans.responses import latest_responses, latest_unsent_errors
+from refundline.sinks.writers import write_partner_files, written_file_manifest
 from refundline.sources.tables import Tables
 
 RESPONSE_PAYLOAD = [
@@ -361,3 +362,20 @@ def mark_errors_sent(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 __all__ = ["NOTICE_COLUMNS"]
+
+
+# ------------------------------------------------------------ publishing
+
+def publish_notice_run(spark: SparkSession, tables_dir: str, out_root: str, run: RunContext | None = None) -> DataFrame:
+    """Run the daily notices, write one folder of files per manufacturer and drug, and return the manifest.
+
+    Rows go out in file order (``file_seq``); a large partner spans several
+    part files whose name order is the file order.  The manifest is read
+    back from the files written, so it counts what was delivered.  Routing,
+    first-notice dates and error marking are derived from the same run rows
+    with ``routing``, ``first_notice_dates`` and ``errors_marked_sent``.
+    """
+    inputs = NoticeInputs.read(spark, tables_dir, run)
+    rows = public(written(notice_run_rows(inputs)), ("file_seq", "next_msg_cd"))
+    write_partner_files(rows, out_root, list(PARTNER), [F.col("file_seq")])
+    return written_file_manifest(spark, out_root, list(PARTNER), codes.FILE_NOTICE, inputs.run)

@@ -1,9 +1,11 @@
 """Inbound file readers and file-name rules.
 
 Feeds arrive as Parquet claim files, fixed-width text, CSV and pipe-separated
-files.  Every reader keeps the file each row came from and its position in it
-(``_metadata.file_name`` and ``_metadata.row_index``) so later steps can
-number, de-duplicate and account for rows per file.
+files.  Every reader keeps the file each row came from and its position in it so
+later steps can number, de-duplicate and account for rows per file.  Parquet
+files give the position directly (``_metadata.row_index``); text files are
+numbered from their splits (see ``number_text_lines``), so a large file is
+still read by many tasks.
 """
 
 from __future__ import annotations
@@ -13,9 +15,11 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.window import Window
 
 from refundline import codes
 from refundline.functions import col_of, map_code, parse_stamp
+from refundline.operators.relational import bounded_broadcast
 
 # Claim file names: SRC_ENV_yyyyMMdd.HHmmss.parquet.
 CLAIM_FILE_PATTERN = r"^([A-Za-z0-9]+)_([A-Za-z0-9]+)_([0-9]{8})\.([0-9]{6})\.parquet$"
@@ -74,14 +78,41 @@ def read_claim_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     )
 
 
-def read_text_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """Lines of text files as (file_name, line_num 1-based, line)."""
-    df = spark.read.format("text").load(paths)
-    return df.select(
-        F.col("_metadata.file_name").alias("file_name"),
-        (F.col("_metadata.row_index") + 1).alias("line_num"),
-        F.col("value").alias("line"),
+def number_text_lines(raw: DataFrame, line_col: str = "value", name_col: str | None = None) -> DataFrame:
+    """(file_name, line_num 1-based, line) for a text scan that still has its file metadata.
+
+    ``file_name`` is the file's own name, or the column ``name_col`` when the
+    caller names files otherwise (e.g. by their folder).  Numbering must
+    start straight from the scan, before any filter, join or shuffle.
+
+    A file may be cut into several splits read by different tasks.  Rows are
+    tagged, straight off the scan, with their split (file path and block
+    start) and ``monotonically_increasing_id``, which is consecutive within a
+    task and so within a split.  A small per-split table (one row per split:
+    row count and first id) gives each split its offset in the file by a
+    running sum over the file's splits; a row's line number is its split's
+    offset plus its distance from the split's first id.  No task ever holds
+    more than its own split.
+    """
+    tagged = raw.select(
+        F.col("_metadata.file_path").alias("_path"),
+        F.col(name_col or "_metadata.file_name").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_mid"),
+        F.col(line_col).alias("line"),
     )
+    splits = tagged.groupBy("_path", "_block").agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first"))
+    by_file = Window.partitionBy("_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = splits.select("_path", "_block", "_first", F.coalesce(F.sum("_n").over(by_file), F.lit(0)).alias("_offset"))
+    numbered = tagged.join(bounded_broadcast(offsets), ["_path", "_block"], "inner")
+    return numbered.select(
+        "file_name", (F.col("_offset") + F.col("_mid") - F.col("_first") + 1).cast("bigint").alias("line_num"), "line"
+    )
+
+
+def read_text_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """Lines of text files as (file_name, line_num 1-based, line), read split by split."""
+    return number_text_lines(spark.read.format("text").load(paths))
 
 
 def read_csv_feed(spark: SparkSession, paths: str | list[str], names: list[str]) -> DataFrame:

@@ -21,11 +21,12 @@ from pyspark.sql import types as T
 from refundline import codes
 from refundline.contracts import ERROR_CODE_FIELDS, RAW_CLAIM_FIELDS
 from refundline.plans import claim_intake, fixed_width_intake
+from refundline.sources.files import number_text_lines
 from refundline.sources.fixed_width import parse_records
 from refundline.streaming.batch_store import all_batches, earlier_batches, write_batch
 
-# Columns of the fixed-width inbox stream: the whole file text and its name
-# (from the ``file_name=<name>`` folder).
+# Columns of the fixed-width inbox stream: one line of text and its file's
+# name (from the ``file_name=<name>`` folder).
 TEXT_FILE_SCHEMA = T.StructType([T.StructField("value", T.StringType()), T.StructField("file_name", T.StringType())])
 
 CLAIM_FILE_SCHEMA = T.StructType(
@@ -131,21 +132,13 @@ def run_claim_inbox(spark: SparkSession, inbox_dir: str, state_dir: str, start_i
     return accepted_claims_so_far(spark, state_dir)
 
 
-def _text_lines(files: DataFrame) -> DataFrame:
-    """Whole text files to (file_name, line_num, line); a final empty line after the last break is dropped."""
-    split = files.select("file_name", F.posexplode(F.split(F.col("value"), "\n")).alias("pos", "line"),
-                         F.size(F.split(F.col("value"), "\n")).alias("_n"))
-    keep = ~((F.col("pos") == F.col("_n") - 1) & (F.col("line") == ""))
-    return split.filter(keep).select("file_name", (F.col("pos") + 1).cast("bigint").alias("line_num"), "line")
-
-
 def _fixed_width_batch(spark: SparkSession, paths: InboxPaths):
     def process(batch: DataFrame, batch_id: int) -> None:
-        files = batch.select("file_name", "value")
+        lines = number_text_lines(batch, name_col="file_name")
         ledger = earlier_batches(spark, paths.ledger, batch_id)
         if ledger is not None:
-            files = files.join(ledger.select("file_name"), "file_name", "left_anti")
-        parsed = parse_records(_text_lines(files)).persist()
+            lines = lines.join(ledger.select("file_name"), "file_name", "left_anti")
+        parsed = parse_records(lines).persist()
         try:
             seen = earlier_batches(spark, paths.seen, batch_id)
             tagged = fixed_width_intake.tag_lines(parsed, already_seen=seen).persist()
@@ -154,7 +147,7 @@ def _fixed_width_batch(spark: SparkSession, paths: InboxPaths):
             write_batch(rejects, paths.quarantine, batch_id, "csv", header="true")
             fresh = parsed.filter(~F.col("malformed") & (F.col("claim_control_no") != "")).select("claim_control_no").distinct()
             write_batch(fresh, paths.seen, batch_id)
-            write_batch(files.select("file_name").distinct(), paths.ledger, batch_id)
+            write_batch(parsed.select("file_name").distinct(), paths.ledger, batch_id)
             tagged.unpersist()
         finally:
             parsed.unpersist()
@@ -164,12 +157,16 @@ def _fixed_width_batch(spark: SparkSession, paths: InboxPaths):
 
 def fixed_width_inbox_stream(spark: SparkSession, inbox_dir: str, files_per_batch: int = 1,
                              archive_dir: str | None = None) -> DataFrame:
-    """The fixed-width inbox as a stream of whole text files, oldest first."""
+    """The fixed-width inbox as a stream of text lines with their file metadata, oldest file first.
+
+    Lines are read split by split (a large file is spread over tasks) and
+    numbered per file in each micro-batch by ``number_text_lines``.
+    """
     reader = (
-        spark.readStream.format("text").schema(TEXT_FILE_SCHEMA).option("wholetext", True)
+        spark.readStream.format("text").schema(TEXT_FILE_SCHEMA)
         .option("maxFilesPerTrigger", files_per_batch).option("basePath", inbox_dir)
     )
-    return _archived(reader, archive_dir).load(inbox_dir)
+    return _archived(reader, archive_dir).load(inbox_dir).select("value", "file_name", "_metadata")
 
 
 def fixed_width_inbox_batches(spark: SparkSession, state_dir: str):
@@ -188,12 +185,7 @@ def accepted_lines_so_far(spark: SparkSession, state_dir: str) -> DataFrame:
 
 def run_fixed_width_inbox(spark: SparkSession, inbox_dir: str, state_dir: str, files_per_batch: int = 1,
                           archive_dir: str | None = None) -> DataFrame:
-    """Process every text file now in the fixed-width inbox, resuming from the checkpoint; return accepted lines.
-
-    Each file is read whole so its line numbers are exact positions; claim
-    files are bounded daily extracts, and a batch of files is spread over
-    tasks, one file per task at most.
-    """
+    """Process every text file now in the fixed-width inbox, resuming from the checkpoint; return accepted lines."""
     stream = fixed_width_inbox_stream(spark, inbox_dir, files_per_batch, archive_dir)
     _run_available(stream, fixed_width_inbox_batches(spark, state_dir), InboxPaths(state_dir).checkpoint)
     return accepted_lines_so_far(spark, state_dir)
