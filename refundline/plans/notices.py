@@ -21,6 +21,7 @@ from refundline import codes
 from refundline.context import RunContext, default_run
 from refundline.contracts import HEARTBEAT_CONTRACT
 from refundline.functions import json_object, map_code
+from refundline.operators.lineage import materialize
 from refundline.operators.relational import bounded_broadcast, forward_fill_segmented
 from refundline.operators.sequence import number_within
 from refundline.plans.claim_state import CLAIM_KEY, one_per_claim, partner_refs
@@ -170,7 +171,7 @@ def file_order_keys():
 def arrange_files(rows: DataFrame) -> DataFrame:
     """Number rows inside each partner file and fill missing process dates from the previous row."""
     keys, segments = file_order_keys()
-    numbered = number_within(rows, list(PARTNER), keys, segments, "file_seq")
+    numbered = materialize(number_within(materialize(rows), list(PARTNER), keys, segments, "file_seq"))
     keys, segments = file_order_keys()
     filled = forward_fill_segmented(numbered, "PROCESS_DT", list(PARTNER), keys, "_filled_dt", segments)
     return filled.withColumn("PROCESS_DT", F.col("_filled_dt")).drop("_filled_dt")
@@ -178,7 +179,7 @@ def arrange_files(rows: DataFrame) -> DataFrame:
 
 def notice_run_rows(inputs: NoticeInputs, needs_response: Sequence[str] = codes.NEEDS_RESPONSE) -> DataFrame:
     """All rows of the run before withholding, with file_seq, next_msg_cd and a withheld flag."""
-    notices = inputs.notices()
+    notices = materialize(inputs.notices())
     missing = missing_partners_of(notices, inputs.drug_product)
     rows = notices.unionByName(heartbeats_of(missing, inputs.run))
     arranged = arrange_files(rows)

@@ -123,3 +123,14 @@ def test_text_lines_numbered_across_splits(scratch):
 def test_run_dates_are_local(spark):
     run = RunContext.at("2026-11-16T03:00:00+00:00")
     assert run.run_date == dt.date(2026, 11, 15)
+
+
+def test_replace_table_leaves_target_when_source_is_empty(spark):
+    name = "mirror_under_test"
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    first = spark.createDataFrame([("p1",), ("p2",)], "id string")
+    assert writers.replace_table(first, name)
+    assert not writers.replace_table(spark.createDataFrame([], "id string"), name)
+    assert sorted(r.id for r in spark.table(name).collect()) == ["p1", "p2"]
+    assert writers.replace_table(spark.createDataFrame([("p3",)], "id string"), name)
+    assert [r.id for r in spark.table(name).collect()] == ["p3"]
