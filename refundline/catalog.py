@@ -23,10 +23,12 @@ JOBS = {
     "normalize_claims": claim_intake.normalize_claims,
     "intake_outcome_counts": claim_intake.intake_outcome_counts,
     "ingest_claim_files": claim_intake.ingest_claim_files,
+    "claim_intake_quarantine": claim_intake.claim_intake_quarantine,
     # Fixed-width intake
     "parse_fixed_width": fixed_width_intake.parse_fixed_width,
     "duplicate_control_members": fixed_width_intake.duplicate_control_members,
     "ingest_fixed_width_claims": fixed_width_intake.ingest_fixed_width_claims,
+    "fixed_width_quarantine": fixed_width_intake.fixed_width_quarantine,
     # Stored claims
     "claims_by_location": claim_state.claims_by_location,
     "map_payment_pref": claim_state.map_payment_pref,

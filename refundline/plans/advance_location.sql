@@ -253,7 +253,7 @@ ordered AS (
          last_value(PROCESS_DT IGNORE NULLS) OVER (f ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS PROCESS_DT
   FROM rows
   WINDOW f AS (PARTITION BY MANUFACTURER_ID, DRUG_ID ORDER BY SRVC_PRVDR_ID ASC NULLS LAST, ICN, RECEIVED_DT, TRANSACTION_CD, kind)),
-judged AS (
+checked_rows AS (
   SELECT *,
          (kind <> 'heartbeat' AND (ICN IS NULL OR PROCESS_DT IS NULL OR TRANSACTION_CD IS NULL OR MEDICARE_SRC_OF_COVERAGE IS NULL OR SRVC_DT IS NULL OR RX_SRVC_REF_NUM IS NULL OR FILL_NUM IS NULL OR SRVC_PRVDR_ID_QUALIFIER IS NULL OR SRVC_PRVDR_ID IS NULL OR PRESCRIBER_ID IS NULL OR NDC_CD IS NULL OR QUANTITY_DISPENSED IS NULL OR DAYS_SUPPLY IS NULL OR SUBMT_CONTRACT IS NULL OR MFP IS NULL))
          OR NOT EXISTS (SELECT 1 FROM roster r WHERE r.mfr_id = ordered.MANUFACTURER_ID AND r.drug_id = ordered.DRUG_ID) AS withheld,
@@ -263,6 +263,6 @@ locmap AS (SELECT * FROM (VALUES ('051', '021'), ('052', '031'), ('201', '050'),
 SELECT DISTINCT j.RECEIVED_DT AS received_dt, j.RECEIVED_ID AS received_id, j.ICN AS internal_claim_num,
        c.claim_loctn_cd AS old_loctn_cd, j.next_msg_cd AS claim_msg_cd,
        coalesce(l.loc, c.claim_loctn_cd) AS new_loctn_cd, l.loc IS NOT NULL AS moved
-FROM judged j JOIN c ON c.received_dt = j.RECEIVED_DT AND c.received_id = j.RECEIVED_ID
+FROM checked_rows j JOIN c ON c.received_dt = j.RECEIVED_DT AND c.received_id = j.RECEIVED_ID
 LEFT JOIN locmap l ON l.msg = j.next_msg_cd
 WHERE NOT j.withheld AND j.kind IN ('new', 'resend')

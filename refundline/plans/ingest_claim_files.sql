@@ -7,10 +7,10 @@ parsed AS (
            WHEN 'RXSWITCH' THEN '0' WHEN 'PBMNORTH' THEN '1' WHEN 'PBMSOUTH' THEN '2'
            WHEN 'MAILRX' THEN '3' WHEN 'SPECRX' THEN '4' WHEN 'CLINRX' THEN '5' END AS code
   FROM rows),
-judged AS (SELECT *, coalesce(m AND ts IS NOT NULL AND code IS NOT NULL, false) AS valid_name FROM parsed),
+checked_rows AS (SELECT *, coalesce(m AND ts IS NOT NULL AND code IS NOT NULL, false) AS valid_name FROM parsed),
 numbered AS (
   SELECT *, row_number() OVER (ORDER BY ts, src_file_name, file_row_num, rec_type ASC NULLS FIRST, pde_rcvd_dt ASC NULLS FIRST, pde_rcvd_tm ASC NULLS FIRST, pkg_audt_key_id ASC NULLS FIRST, adjstmt_dltn_cd ASC NULLS FIRST, dos ASC NULLS FIRST, pres_srvc_ref_no ASC NULLS FIRST, fill_num ASC NULLS FIRST, srvc_prov_id_qlfr ASC NULLS FIRST, srvc_prov_id ASC NULLS FIRST, alt_srvc_prov_id_qlfr ASC NULLS FIRST, alt_srvc_prov_id ASC NULLS FIRST, phrmcy_srvc_type_cd ASC NULLS FIRST, prscrbr_qlfr ASC NULLS FIRST, prscrbr_id ASC NULLS FIRST, prod_srvc_id ASC NULLS FIRST, qty_dspnsd ASC NULLS FIRST, days_suply ASC NULLS FIRST, ind_340b ASC NULLS FIRST, sub_cntrct ASC NULLS FIRST, clm_cntl_num ASC NULLS FIRST, cardhldr_id ASC NULLS FIRST, err_rec_cnt ASC NULLS FIRST, err_cd1 ASC NULLS FIRST, err_cd2 ASC NULLS FIRST, err_cd3 ASC NULLS FIRST, err_cd4 ASC NULLS FIRST, err_cd5 ASC NULLS FIRST, err_cd6 ASC NULLS FIRST, err_cd7 ASC NULLS FIRST, err_cd8 ASC NULLS FIRST, err_cd9 ASC NULLS FIRST, err_cd10 ASC NULLS FIRST) AS received_id
-  FROM judged WHERE valid_name),
+  FROM checked_rows WHERE valid_name),
 tagged AS (
   SELECT *,
          CASE WHEN clm_cntl_num IS NOT NULL
