@@ -16,6 +16,7 @@ from refundline import codes
 from refundline.context import RunContext, default_run
 from refundline.contracts import RECEIPT_REQUIRED
 from refundline.functions import json_array_of, map_code
+from refundline.operators.lineage import materialize
 from refundline.operators.quality import missing_columns
 from refundline.operators.sequence import number_within
 from refundline.plans.claim_state import CLAIM_KEY
@@ -24,6 +25,7 @@ from refundline.plans.notice_rows import (
     to_notice_rows,
 )
 from refundline.plans.notices import file_order_keys, latest_response_rows
+from refundline.sinks.writers import write_partner_files, written_file_manifest
 from refundline.sources.tables import Tables
 
 RECEIPT_LOCATIONS = [codes.LOC_RECEIPT_PAID, codes.LOC_RECEIPT_UNPAID]
@@ -64,7 +66,7 @@ def receipt_rows(candidates: DataFrame, run: RunContext) -> DataFrame:
     rows = to_notice_rows(complete.withColumn("_msg", map_code("claim_loctn_cd", codes.RECEIPT_MESSAGES)), m, KIND_RECEIPT,
                           keep=("_msg", "claim_loctn_cd"))
     keys, segments = file_order_keys()
-    numbered = number_within(rows, list(PARTNER), keys, segments, "file_seq")
+    numbered = number_within(materialize(rows), list(PARTNER), keys, segments, "file_seq")
     return numbered.withColumnRenamed("_msg", "next_msg_cd")
 
 
@@ -109,3 +111,15 @@ def append_location_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """History rows for the claims the receipt run moves."""
     r = ReceiptInputs(spark, tables_dir)
     return history_rows(r.rows(), r.run)
+
+
+def publish_receipt_run(spark: SparkSession, tables_dir: str, out_root: str, run: RunContext | None = None) -> DataFrame:
+    """Run the daily receipts, write one folder of files per manufacturer and drug, and return the manifest.
+
+    As for notices, rows go out in file order and the manifest is read back
+    from the files written.
+    """
+    r = ReceiptInputs(spark, tables_dir, run)
+    rows = materialize(r.rows()).select(*NOTICE_COLUMNS, "file_seq", "next_msg_cd")
+    write_partner_files(rows, out_root, list(PARTNER), [F.col("file_seq")])
+    return written_file_manifest(spark, out_root, list(PARTNER), codes.FILE_RECEIPT, r.run)

@@ -26,3 +26,17 @@ def test_published_files_hold_the_run(spark, sf_dir, scratch):
     for partner, items in by_partner.items():
         seqs = [s for _, _, s in sorted(items)]
         assert seqs == sorted(seqs) and len(set(seqs)) == len(seqs), partner
+
+
+def test_published_receipts_hold_the_run(spark, sf_dir, scratch):
+    from refundline.plans import receipts
+
+    root = os.path.join(scratch, "receipts")
+    manifest = receipts.publish_receipt_run(spark, sf_dir, root)
+    run_rows = receipts.receipt_run(spark, sf_dir)
+    per_partner = {(r.MANUFACTURER_ID, r.DRUG_ID): r["count"] for r in run_rows.groupBy("MANUFACTURER_ID", "DRUG_ID").count().collect()}
+    written = {}
+    for r in manifest.collect():
+        written[(r.MANUFACTURER_ID, r.DRUG_ID)] = written.get((r.MANUFACTURER_ID, r.DRUG_ID), 0) + r.file_rec_cnt
+    assert written == per_partner
+    assert {r.claim_file_type_cd for r in manifest.collect()} <= {"005"}
