@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 
 from refundline import codes
 from refundline.contracts import BANK_FILE_CONTRACT, BANK_FILE_MAPPING
+from refundline.context import RunContext, default_run
 from refundline.operators.quality import null_counts
+from refundline.sinks.writers import empty_manifest, write_export, written_file_manifest
 from refundline.sources.tables import Tables
 
 EPOCH = _dt.datetime(1900, 1, 1)
@@ -98,3 +100,13 @@ def last_export_by_type(spark: SparkSession, tables_dir: str) -> DataFrame:
 def assert_required_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     """NULL counts of the bank file's required columns."""
     return required_bank_columns(Tables(spark, tables_dir).bank_detail)
+
+
+def publish_bank_extract(spark: SparkSession, tables_dir: str, out_root: str, snapshot: bool = False,
+                         run: RunContext | None = None) -> DataFrame:
+    """Write the payee bank file (incremental, or a full snapshot) and return its manifest; nothing when empty."""
+    run = run or default_run()
+    rows = bank_extract_snapshot(spark, tables_dir) if snapshot else bank_extract_incremental(spark, tables_dir).drop("refresh_ts")
+    if not write_export(rows, out_root, [F.col("bank_file_dtl_id")]):
+        return empty_manifest(spark, codes.FILE_BANK, run)
+    return written_file_manifest(spark, out_root, (), codes.FILE_BANK, run)

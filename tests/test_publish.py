@@ -40,3 +40,18 @@ def test_published_receipts_hold_the_run(spark, sf_dir, scratch):
         written[(r.MANUFACTURER_ID, r.DRUG_ID)] = written.get((r.MANUFACTURER_ID, r.DRUG_ID), 0) + r.file_rec_cnt
     assert written == per_partner
     assert {r.claim_file_type_cd for r in manifest.collect()} <= {"005"}
+
+
+def test_bank_and_payment_exports(spark, sf_dir, scratch):
+    from refundline.plans import bank, payments
+
+    snap = bank.publish_bank_extract(spark, sf_dir, os.path.join(scratch, "bank"), snapshot=True)
+    assert sum(r.file_rec_cnt for r in snap.collect()) == bank.bank_extract_snapshot(spark, sf_dir).count()
+    inc = bank.publish_bank_extract(spark, sf_dir, os.path.join(scratch, "bank_inc"))
+    assert sum(r.file_rec_cnt for r in inc.collect()) == bank.bank_extract_incremental(spark, sf_dir).count()
+    pay = payments.publish_payment_request(spark, sf_dir, os.path.join(scratch, "pay"))
+    exported = payments.payment_request_run(spark, sf_dir).filter("exported").count()
+    assert sum(r.file_rec_cnt for r in pay.collect()) == exported
+    if exported:
+        back = spark.read.parquet(os.path.join(scratch, "pay"))
+        assert back.columns == list(payments.PAYMENT_FILE_COLUMNS) + ["RECEIVED_DT", "RECEIVED_ID"]
