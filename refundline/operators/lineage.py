@@ -3,16 +3,24 @@
 A plan that feeds one intermediate result into several branches (counts,
 offsets and the rows themselves; a union and the partners missing from it)
 otherwise recomputes it, scans and shuffles included, once per branch.
-``materialize`` writes it once to the session's reliable checkpoint folder
-(``spark.checkpoint.dir``, shared by the cluster) and continues from the
-written copy.  That also cuts lineage: a lost executor costs a re-read of
-the written copy, not a recomputation from the sources.
+``materialize`` writes it once as a Parquet table below the session's
+checkpoint folder (``spark.checkpoint.dir``, shared by the cluster) and
+continues from the written copy.  Being columnar, the copy is read back only
+for the columns each branch uses, with filters pushed into its scan.  It also
+cuts lineage: a lost executor costs a re-read of the written copy, not a
+recomputation from the sources.
 """
 
 from __future__ import annotations
 
+import os
+import uuid
+
 from pyspark.sql import DataFrame
 
+# Folder below the checkpoint folder that holds materialized tables.
+MATERIALIZED = "materialized"
+
 
 def checkpoint_dir_of(df: DataFrame) -> str | None:
     return df.sparkSession.sparkContext.getCheckpointDir()
@@ -24,6 +32,9 @@ def materialize(df: DataFrame) -> DataFrame:
     Without a configured checkpoint folder the frame is returned unchanged:
     the result is the same, recomputed for each use.
     """
-    if checkpoint_dir_of(df) is None:
+    root = checkpoint_dir_of(df)
+    if root is None:
         return df
-    return df.checkpoint(eager=True)
+    path = os.path.join(root, MATERIALIZED, uuid.uuid4().hex)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
