@@ -12,22 +12,45 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-# Largest dimension a job broadcasts without further thought; bigger inputs
-# use a shuffle join and let adaptive execution decide at run time.
+# Largest dimension a job broadcasts without further thought, in rows and in
+# estimated bytes; bigger inputs use a shuffle join and let adaptive execution
+# decide at run time.
 BROADCAST_ROW_LIMIT = 1_000_000
+BROADCAST_BYTE_LIMIT = 64 << 20
 # Rows one generator call emits when counts are expanded back into rows.
 EXPAND_CHUNK = 1 << 16
 
+# Estimated in-memory bytes per value, by type; text is taken at a generous
+# average since its length is not known before reading.
+_FIXED_BYTES = {
+    T.BooleanType: 1, T.ByteType: 1, T.ShortType: 2, T.IntegerType: 4, T.DateType: 4, T.FloatType: 4,
+    T.LongType: 8, T.DoubleType: 8, T.TimestampType: 8, T.TimestampNTZType: 8, T.DecimalType: 16,
+}
+_TEXT_BYTES = 48
 
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Broadcast ``df`` only after checking it holds at most ``max_rows`` rows.
 
-    The check reads at most ``max_rows + 1`` rows.  A larger frame is returned
-    unchanged, so the join falls back to a shuffle join (with adaptive
-    skew-splitting) instead of shipping an unbounded table to every executor.
+def estimated_row_bytes(schema: T.DataType) -> int:
+    """A rough upper estimate of one row's size from its schema."""
+    if isinstance(schema, T.StructType):
+        return 8 + sum(estimated_row_bytes(f.dataType) for f in schema.fields)
+    if isinstance(schema, (T.ArrayType, T.MapType)):
+        return 8 * _TEXT_BYTES
+    return _FIXED_BYTES.get(type(schema), _TEXT_BYTES)
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT, max_bytes: int = BROADCAST_BYTE_LIMIT) -> DataFrame:
+    """Broadcast ``df`` only after checking it is small enough.
+
+    The limit is ``max_rows`` rows, lowered so that rows of the frame's
+    estimated width stay within ``max_bytes``.  The check reads at most one
+    row more than the limit.  A larger frame is returned unchanged, so the
+    join falls back to a shuffle join (with adaptive skew-splitting) instead
+    of shipping an unbounded table to every executor.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
+    limit = max(1, min(max_rows, max_bytes // estimated_row_bytes(df.schema)))
+    if df.limit(limit + 1).count() <= limit:
         return F.broadcast(df)
     return df
 

@@ -134,3 +134,18 @@ def test_replace_table_leaves_target_when_source_is_empty(spark):
     assert sorted(r.id for r in spark.table(name).collect()) == ["p1", "p2"]
     assert writers.replace_table(spark.createDataFrame([("p3",)], "id string"), name)
     assert [r.id for r in spark.table(name).collect()] == ["p3"]
+
+
+def test_broadcast_only_within_rows_and_bytes(spark):
+    from refundline.operators.relational import bounded_broadcast, estimated_row_bytes
+
+    narrow = spark.range(100).select(F.col("id").cast("string").alias("k"))
+    wide = spark.range(100).select(*[F.col("id").cast("string").alias(f"c{i}") for i in range(40)])
+    assert estimated_row_bytes(wide.schema) > 40 * estimated_row_bytes(narrow.schema) / 2
+
+    def broadcast_hinted(df):
+        return "broadcast" in df._jdf.queryExecution().analyzed().toString().lower()
+
+    assert broadcast_hinted(bounded_broadcast(narrow))
+    assert not broadcast_hinted(bounded_broadcast(narrow, max_rows=50))
+    assert not broadcast_hinted(bounded_broadcast(wide, max_bytes=100 * estimated_row_bytes(wide.schema) // 2))
