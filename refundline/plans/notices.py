@@ -12,6 +12,7 @@ reported and queue messages for claims that need no response.
 
 from __future__ import annotations
 
+import os
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 from refundline import codes
 from refundline.context import RunContext, default_run
 from refundline.contracts import HEARTBEAT_CONTRACT
-from refundline.functions import json_object, map_code
+from refundline.functions import json_array_of, json_object, map_code
 from refundline.operators.lineage import materialize
 from refundline.operators.relational import bounded_broadcast, forward_fill_segmented
 from refundline.operators.sequence import number_within
@@ -30,7 +31,10 @@ from refundline.plans.notice_rows import (
     claim_side, default_mapping, manufacturers, pricing_rows, public, strict_violation, to_notice_rows,
 )
 from refundline.plans.responses import latest_responses, latest_unsent_errors
-from refundline.sinks.writers import write_partner_files, written_file_manifest
+from refundline.plans.partners import NOTICE_KIND, file_names
+from refundline.sinks.writers import (
+    write_named_partner_files, write_partner_files, write_quarantine, written_file_manifest,
+)
 from refundline.sources.tables import Tables
 
 RESPONSE_PAYLOAD = [
@@ -380,3 +384,49 @@ def publish_notice_run(spark: SparkSession, tables_dir: str, out_root: str, run:
     rows = public(written(notice_run_rows(inputs)), ("file_seq", "next_msg_cd"))
     write_partner_files(rows, out_root, list(PARTNER), [F.col("file_seq")])
     return written_file_manifest(spark, out_root, list(PARTNER), codes.FILE_NOTICE, inputs.run)
+
+
+def notice_history(routed: DataFrame, run: RunContext) -> DataFrame:
+    """One location-history row per claim the notice run moved, with the message list as JSON."""
+    return routed.filter("moved").select(
+        "received_dt", "received_id", "internal_claim_num", "claim_msg_cd",
+        F.col("new_loctn_cd").alias("claim_loctn_cd"), json_array_of("claim_msg_cd").alias("claim_msg_cd_json"),
+        run.user_col().alias("insert_user_id"), run.local_ts_col().alias("insert_ts"),
+    )
+
+
+def run_daily_notices(spark: SparkSession, tables_dir: str, out_root: str, run: RunContext | None = None) -> DataFrame:
+    """The whole daily notice job from one snapshot of the run rows; returns the manifest.
+
+    Writes below ``out_root``:
+
+    * ``files/mfr-{id}/mrn/{drug}/{ref}_{drug}_MRN_{env}_{stamp}.parquet``: one file per partner
+      (numbered parts when a partner's file is split), rows in file order;
+    * ``manifest``: one row per written file, type 004, COMPLETED;
+    * ``quarantine``: withheld rows as CSV with a header, only when there are any;
+    * ``claim_location`` and ``location_history``: routed claims and one history row per move;
+    * ``first_notice_dates``: claims with their first notice date, set once;
+    * ``response_errors``: response errors with reported ones marked sent;
+    * ``outbox``: resolution messages for claims that need no response.
+
+    Every output is derived from the same written copy of the run rows, so
+    files, manifest and state changes agree.
+    """
+    inputs = NoticeInputs.read(spark, tables_dir, run)
+    run = inputs.run
+    run_rows = materialize(notice_run_rows(inputs))
+    names = file_names(partner_refs(inputs.drug_product), run, NOTICE_KIND).collect()
+    targets = {(str(r.mfr_id), r.drug_id): (r.folder, r.file_name) for r in names}
+    files = os.path.join(out_root, "files")
+    rows = public(written(run_rows), ("file_seq", "next_msg_cd"))
+    write_named_partner_files(rows, os.path.join(out_root, "_staging"), files, list(PARTNER), [F.col("file_seq")], targets)
+    manifest = written_file_manifest(spark, files, list(PARTNER), codes.FILE_NOTICE, run, recursive=True)
+    manifest.write.parquet(os.path.join(out_root, "manifest"))
+    write_quarantine(public(run_rows.filter("_withheld"), ("file_seq",)), os.path.join(out_root, "quarantine"))
+    routed = materialize(routing(run_rows))
+    routed.write.parquet(os.path.join(out_root, "claim_location"))
+    notice_history(routed, run).write.parquet(os.path.join(out_root, "location_history"))
+    first_notice_dates(inputs.claim, run_rows, run).write.parquet(os.path.join(out_root, "first_notice_dates"))
+    errors_marked_sent(inputs.errors, run_rows).write.parquet(os.path.join(out_root, "response_errors"))
+    resolution_messages_of(inputs.new().unionByName(inputs.resend())).write.parquet(os.path.join(out_root, "outbox"))
+    return spark.read.parquet(os.path.join(out_root, "manifest"))

@@ -9,6 +9,8 @@ and gets one history row.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,13 +21,17 @@ from refundline.functions import json_array_of, map_code
 from refundline.operators.lineage import materialize
 from refundline.operators.quality import missing_columns
 from refundline.operators.sequence import number_within
-from refundline.plans.claim_state import CLAIM_KEY
+from refundline.operators.relational import bounded_broadcast
+from refundline.plans.claim_state import CLAIM_KEY, partner_refs
 from refundline.plans.notice_rows import (
     KIND_RECEIPT, NOTICE_COLUMNS, PARTNER, claim_side, default_mapping, payment_result_mapping, response_mapping,
     to_notice_rows,
 )
 from refundline.plans.notices import file_order_keys, latest_response_rows
-from refundline.sinks.writers import write_partner_files, written_file_manifest
+from refundline.plans.partners import RECEIPT_KIND, file_names
+from refundline.sinks.writers import (
+    empty_manifest, write_named_partner_files, write_partner_files, write_quarantine, written_file_manifest,
+)
 from refundline.sources.tables import Tables
 
 RECEIPT_LOCATIONS = [codes.LOC_RECEIPT_PAID, codes.LOC_RECEIPT_UNPAID]
@@ -123,3 +129,40 @@ def publish_receipt_run(spark: SparkSession, tables_dir: str, out_root: str, run
     rows = materialize(r.rows()).select(*NOTICE_COLUMNS, "file_seq", "next_msg_cd")
     write_partner_files(rows, out_root, list(PARTNER), [F.col("file_seq")])
     return written_file_manifest(spark, out_root, list(PARTNER), codes.FILE_RECEIPT, r.run)
+
+
+def run_daily_receipts(spark: SparkSession, tables_dir: str, out_root: str, run: RunContext | None = None) -> DataFrame:
+    """The whole daily receipt job from one snapshot of the receipt rows; returns the manifest.
+
+    Writes below ``out_root``: ``files/mfr-{id}/mrr/{drug}/{ref}_{drug}_MRR_{env}_{stamp}.parquet``
+    (one file per partner with receipts), ``manifest`` (type 005), ``claim_location`` (every exported
+    claim moved to the location of its own message code), ``location_history`` (one row per moved claim)
+    and ``quarantine`` (rows whose manufacturer and drug is not a partner, when any).
+    """
+    r = ReceiptInputs(spark, tables_dir, run)
+    run = r.run
+    rows = materialize(r.rows())
+    partners = partner_refs(r.drug_product)
+    names = file_names(partners, run, RECEIPT_KIND).collect()
+    targets = {(str(n.mfr_id), n.drug_id): (n.folder, n.file_name) for n in names}
+    keys = partners.select(F.col("mfr_id").alias("MANUFACTURER_ID"), F.col("drug_id").alias("DRUG_ID"))
+    deliverable = rows.join(bounded_broadcast(keys), list(PARTNER), "left_semi")
+    files = os.path.join(out_root, "files")
+    manifest_dir = os.path.join(out_root, "manifest")
+    if deliverable.isEmpty():
+        empty_manifest(spark, codes.FILE_RECEIPT, run).write.parquet(manifest_dir)
+    else:
+        out = deliverable.select(*NOTICE_COLUMNS, "file_seq", "next_msg_cd")
+        write_named_partner_files(out, os.path.join(out_root, "_staging"), files, list(PARTNER), [F.col("file_seq")], targets)
+        written_file_manifest(spark, files, list(PARTNER), codes.FILE_RECEIPT, run, recursive=True).write.parquet(manifest_dir)
+    write_quarantine(rows.join(bounded_broadcast(keys), list(PARTNER), "left_anti").select(*NOTICE_COLUMNS),
+                     os.path.join(out_root, "quarantine"))
+    target = map_code("next_msg_cd", codes.MESSAGE_LOCATIONS)
+    deliverable.select(
+        F.col("RECEIVED_DT").alias("received_dt"), F.col("RECEIVED_ID").alias("received_id"),
+        F.col("ICN").alias("internal_claim_num"), F.col("claim_loctn_cd").alias("old_loctn_cd"),
+        F.col("next_msg_cd").alias("claim_msg_cd"), F.coalesce(target, F.col("claim_loctn_cd")).alias("new_loctn_cd"),
+        target.isNotNull().alias("moved"),
+    ).write.parquet(os.path.join(out_root, "claim_location"))
+    history_rows(deliverable, run).write.parquet(os.path.join(out_root, "location_history"))
+    return spark.read.parquet(manifest_dir)

@@ -55,3 +55,45 @@ def test_bank_and_payment_exports(spark, sf_dir, scratch):
     if exported:
         back = spark.read.parquet(os.path.join(scratch, "pay"))
         assert back.columns == list(payments.PAYMENT_FILE_COLUMNS) + ["RECEIVED_DT", "RECEIVED_ID"]
+
+
+def test_daily_notice_run_writes_every_output(spark, sf_dir, scratch):
+    root = os.path.join(scratch, "daily")
+    manifest = notices.run_daily_notices(spark, sf_dir, root).collect()
+    from refundline.plans import partners
+
+    names = {(r.mfr_id, r.drug_id): (r.folder, r.file_name) for r in partners.notice_file_names(spark, sf_dir).collect()}
+    on_disk = {}
+    for folder, _, files in os.walk(os.path.join(root, "files")):
+        for f in files:
+            if f.endswith(".parquet"):
+                on_disk[os.path.relpath(os.path.join(folder, f), os.path.join(root, "files"))] = True
+    for r in manifest:
+        folder, name = names[(r.MANUFACTURER_ID, r.DRUG_ID)]
+        assert r.claim_file_name == name or r.claim_file_name.startswith(name[:-len(".parquet")] + "_")
+        assert os.path.join(folder, r.claim_file_name).rstrip("/") in on_disk
+    assert {(r.MANUFACTURER_ID, r.DRUG_ID) for r in manifest} == set(names)
+    run_rows = notices.notice_run(spark, sf_dir)
+    assert sum(r.file_rec_cnt for r in manifest) == run_rows.count()
+    back = spark.read.option("recursiveFileLookup", True).parquet(os.path.join(root, "files"))
+    assert back.columns == run_rows.columns
+    for sub in ("claim_location", "location_history", "first_notice_dates", "response_errors", "outbox"):
+        assert os.path.isdir(os.path.join(root, sub)), sub
+    moved = spark.read.parquet(os.path.join(root, "claim_location")).filter("moved").count()
+    assert spark.read.parquet(os.path.join(root, "location_history")).count() == moved
+
+
+def test_daily_receipt_run_writes_every_output(spark, sf_dir, scratch):
+    from refundline.plans import receipts
+
+    root = os.path.join(scratch, "daily_receipts")
+    manifest = receipts.run_daily_receipts(spark, sf_dir, root).collect()
+    assert all("_MRR_" in r.claim_file_name and r.claim_file_type_cd == "005" for r in manifest)
+    delivered = sum(r.file_rec_cnt for r in manifest)
+    moved = spark.read.parquet(os.path.join(root, "claim_location"))
+    assert moved.count() == delivered
+    assert spark.read.parquet(os.path.join(root, "location_history")).count() == moved.filter("moved").count()
+    held = 0
+    if os.path.isdir(os.path.join(root, "quarantine")):
+        held = spark.read.option("header", True).csv(os.path.join(root, "quarantine")).count()
+    assert delivered + held == receipts.receipt_run(spark, sf_dir).count()
