@@ -97,3 +97,16 @@ def test_daily_receipt_run_writes_every_output(spark, sf_dir, scratch):
     if os.path.isdir(os.path.join(root, "quarantine")):
         held = spark.read.option("header", True).csv(os.path.join(root, "quarantine")).count()
     assert delivered + held == receipts.receipt_run(spark, sf_dir).count()
+
+
+def test_daily_payment_run_writes_every_output(spark, sf_dir, scratch):
+    from refundline.plans import payments
+
+    root = os.path.join(scratch, "daily_payments")
+    manifest = payments.run_daily_payments(spark, sf_dir, root).collect()
+    run = payments.payment_request_run(spark, sf_dir)
+    assert sum(r.file_rec_cnt for r in manifest) == run.filter("exported").count()
+    history = spark.read.parquet(os.path.join(root, "location_history")).count()
+    assert history == run.dropDuplicates(["RECEIVED_DT", "RECEIVED_ID"]).count()
+    claims = spark.read.parquet(os.path.join(root, "claim_location"))
+    assert claims.count() == payments.update_claim_location(spark, sf_dir).count()
