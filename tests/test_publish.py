@@ -110,3 +110,24 @@ def test_daily_payment_run_writes_every_output(spark, sf_dir, scratch):
     assert history == run.dropDuplicates(["RECEIVED_DT", "RECEIVED_ID"]).count()
     claims = spark.read.parquet(os.path.join(root, "claim_location"))
     assert claims.count() == payments.update_claim_location(spark, sf_dir).count()
+
+
+def test_intake_runs_write_every_output(spark, odd_dir, scratch):
+    from refundline.plans import claim_intake, fixed_width_intake
+    from refundline.sources.tables import Tables
+
+    t = Tables(spark, odd_dir)
+    root = os.path.join(scratch, "intake")
+    nxt = claim_intake.run_claim_intake(t.claim_feed, root).first().next_id
+    assert nxt == claim_intake.next_sequence_value(claim_intake.tag_rows(t.claim_feed)).first().next_id
+    claims = spark.read.parquet(os.path.join(root, "claims"))
+    assert claims.count() == claim_intake.ingest_claim_files(spark, odd_dir).count()
+    assert spark.read.parquet(os.path.join(root, "outbox")).count() == claims.count()
+    files = spark.read.parquet(os.path.join(root, "files"))
+    assert files.count() == t.claim_feed.select("src_file_name").distinct().count()
+    text_root = os.path.join(scratch, "text_intake")
+    fixed_width_intake.run_fixed_width_intake(t.claim_text, text_root)
+    got = spark.read.parquet(os.path.join(text_root, "claims")).count()
+    assert got == fixed_width_intake.ingest_fixed_width_claims(spark, odd_dir).count()
+    per_file = spark.read.parquet(os.path.join(text_root, "files")).collect()
+    assert sum(r.lines for r in per_file) == t.claim_text.count()
