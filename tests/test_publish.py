@@ -131,3 +131,21 @@ def test_intake_runs_write_every_output(spark, odd_dir, scratch):
     assert got == fixed_width_intake.ingest_fixed_width_claims(spark, odd_dir).count()
     per_file = spark.read.parquet(os.path.join(text_root, "files")).collect()
     assert sum(r.lines for r in per_file) == t.claim_text.count()
+
+
+def test_feedback_and_price_loads(spark, odd_dir, scratch):
+    from refundline.plans import payments, prices
+    from refundline.sources.tables import Tables
+
+    t = Tables(spark, odd_dir)
+    root = os.path.join(scratch, "feedback")
+    counts = payments.run_feedback_load(t.payment_feedback, t.bank_detail, root).collect()
+    expected = {r.file_name: (r.loaded, r.quarantined) for r in payments.feedback_file_counts(spark, odd_dir).collect()}
+    assert {r.file_name: (r.loaded, r.quarantined) for r in counts} == expected
+    assert spark.read.parquet(os.path.join(root, "feedback")).count() == sum(v[0] for v in expected.values())
+    price_root = os.path.join(scratch, "prices")
+    loaded = prices.run_price_load(t.price_list, price_root)
+    want = prices.load_price_list(spark, odd_dir).count()
+    assert loaded == (want > 0)
+    if loaded:
+        assert spark.read.parquet(os.path.join(price_root, "price_list")).count() == want
