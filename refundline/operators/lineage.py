@@ -13,28 +13,24 @@ recomputation from the sources.
 
 from __future__ import annotations
 
-import os
 import uuid
 
 from pyspark.sql import DataFrame
 
+from refundline.session import child_dir
+
 # Folder below the checkpoint folder that holds materialized tables.
 MATERIALIZED = "materialized"
 
 
-def checkpoint_dir_of(df: DataFrame) -> str | None:
-    return df.sparkSession.sparkContext.getCheckpointDir()
-
-
 def materialize(df: DataFrame) -> DataFrame:
-    """``df`` written once to the checkpoint folder and read back.
+    """``df`` written once to the shared checkpoint folder and read back.
 
-    Without a configured checkpoint folder the frame is returned unchanged:
-    the result is the same, recomputed for each use.
+    Raises an error when the session names no checkpoint folder: without one,
+    each use of the frame would be computed anew, and rows that a run must
+    agree on could differ between its outputs.
     """
-    root = checkpoint_dir_of(df)
-    if root is None:
-        return df
-    path = os.path.join(root, MATERIALIZED, uuid.uuid4().hex)
+    spark = df.sparkSession
+    path = child_dir(spark, MATERIALIZED, uuid.uuid4().hex)
     df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

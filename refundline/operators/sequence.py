@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from refundline.operators.lineage import materialize
 from refundline.operators.relational import expand_counts
 
 # Width of one range bucket of the last order column.
@@ -123,3 +124,38 @@ def number_within(
     inner = Window.partitionBy(*group).orderBy(*key_cols)
     out = joined.withColumn(out_col, (F.col("_offset") + F.row_number().over(inner)).cast("int"))
     return out.drop("_offset", *seg_cols, *key_cols)
+
+
+def running_sums(
+    df: DataFrame,
+    order_cols: Sequence[str],
+    sums: dict[str, str],
+    group_cols: Sequence[str] = (),
+) -> DataFrame:
+    """Add inclusive running sums in ``order_cols`` order, within each group or over all rows.
+
+    ``sums`` maps each new column to the numeric column it adds up (NULL
+    counts as 0).  Rows are range-partitioned by group and order and written
+    once with their partition number, so a group of any size is summed by many
+    tasks: a window inside each (group, partition) gives the local sums, and
+    the totals of earlier partitions are added from a table that has at most
+    one row per group and partition.  Rows equal in every order column may
+    take each other's sums; NULL groups and keys sort first and keep their rows.
+    """
+    spread = df.withColumn("_spread", F.monotonically_increasing_id())
+    ranged = spread.repartitionByRange(*[F.col(c) for c in (*group_cols, *order_cols)], "_spread").drop("_spread")
+    ranged = materialize(ranged.withColumn("_range", F.spark_partition_id()))
+    cells = [*group_cols, "_range"]
+    totals = ranged.groupBy(*cells).agg(*[F.sum(v).alias(f"_total_{k}") for k, v in sums.items()])
+    earlier = Window.partitionBy(*group_cols).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    before = totals.select(
+        *[F.col(c).alias(f"_cell{i}") for i, c in enumerate(cells)],
+        *[F.coalesce(F.sum(f"_total_{k}").over(earlier), F.lit(0)).alias(f"_before_{k}") for k in sums],
+    )
+    same = [F.col(c).eqNullSafe(F.col(f"_cell{i}")) for i, c in enumerate(cells)]
+    inside = Window.partitionBy(*cells).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    joined = ranged.join(before, same, "left")
+    return joined.select(
+        *df.columns,
+        *[(F.col(f"_before_{k}") + F.coalesce(F.sum(v).over(inside), F.lit(0))).alias(k) for k, v in sums.items()],
+    )
