@@ -24,6 +24,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,7 +34,7 @@ from refundline.sources.tables import read_table
 MARK = "▁"
 VOCABULARY = "piece_bpe_32k.model"
 # Words whose encodings a Python worker remembers, and pairs of pieces it has compared.
-REMEMBERED = 300_000
+REMEMBERED = 250_000
 # What an unknown character costs in a unigram model, below its worst piece.
 UNKNOWN_PENALTY = 10.0
 
@@ -59,8 +60,10 @@ class PieceModel:
         # A line end that no piece contains is a border too.
         ends = "" if any("\n" in text for text in self.scores) else "\n"
         self.words = re.compile(f" *[^ {ends}]+| +|{ends or ' '}").findall
-        self.plain = {i: text.replace(MARK, " ") for text, i in self.ids.items()}
         self.byte_of = {i: b for b, i in self.byte_ids.items()}
+        # What each id adds to a text on its own; None for a byte of a longer character.
+        alone = {i: text.replace(MARK, " ") for text, i in self.ids.items()} | {i: chr(b) for i, b in self.byte_of.items() if b < 128}
+        self.plain = pa.array([alone.get(i, None if i in self.byte_of else "") for i in range(n)], pa.string())
         self.beginnings = {text[:i] for text in self.scores for i in range(len(text) + 1)}
         self.known: dict[str, tuple[int, ...]] = {}
         self.steps: dict[str, tuple[str, list]] = {}
@@ -144,15 +147,15 @@ class PieceModel:
         self.known.update((w.replace(MARK, " "), ids) for w, ids in self.encode_sorted(marked))
         return split
 
-    def decode(self, ids: Iterable[int]) -> str:
-        """The text of a sequence of ids; malformed byte runs give replacement characters."""
-        ids = list(ids)
-        try:
-            text = "".join(map(self.plain.__getitem__, ids))
-        except KeyError:
-            parts = [self.plain[i].encode() if i in self.plain else bytes([self.byte_of[i]]) if i in self.byte_of else b"" for i in ids]
-            text = b"".join(parts).decode(errors="replace")
-        return text[1:] if text.startswith(" ") else text
+    def decode(self, ids: pa.ListArray) -> pa.StringArray:
+        """The text of each list of ids; malformed byte runs give replacement characters."""
+        joined = pc.binary_join(pa.ListArray.from_arrays(ids.offsets, self.plain.take(ids.values)), "")
+        # Lists with a byte of a longer character have a NULL piece and are put together from bytes.
+        texts = joined.to_pylist()
+        for i in np.flatnonzero(joined.is_null()):
+            parts = ((bytes([self.byte_of[k]]) if k in self.byte_of else self.plain[k].as_py().encode()) for k in ids[int(i)].as_py())
+            texts[i] = b"".join(parts).decode(errors="replace")
+        return pa.array([t[1:] if t[:1] == " " else t for t in texts], pa.string(), mask=np.asarray(ids.is_null()))
 
 
 @lru_cache(maxsize=1)
@@ -195,9 +198,8 @@ def decode_ids(rows: DataFrame, model: bytes, ids_col: str = "piece_ids", text_c
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = shared_model(shipped.value)
         for batch in slices(batches):
-            texts = [None if ids is None else coder.decode(ids) for ids in batch.column(ids_col).to_pylist()]
-            yield pa.RecordBatch.from_arrays(
-                [*(batch.column(c) for c in columns), pa.array(texts, pa.string())], [*columns, text_col])
+            texts = coder.decode(batch.column(ids_col))
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in columns), texts], [*columns, text_col])
 
     schema = rows.select(*columns).withColumn(text_col, F.lit(None).cast("string")).schema
     return rows.select(*columns).mapInArrow(decode, schema)
