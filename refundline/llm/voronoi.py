@@ -66,7 +66,7 @@ def top_products(queries: DataFrame, data: DataFrame, length: int, k: int, pivot
 
     # One vector more than k, since one may be the query itself.
     low = data.mapInArrow(sure_scores, "place long, low double").groupBy("place").agg(
-        F.sort_array(F.collect_list("low"), asc=False)[k].alias("low")).collect()
+        F.get(F.sort_array(F.collect_list("low"), asc=False), F.lit(k)).alias("low")).collect()
     reached = np.full(len(groups), -np.inf)
     for row in low:
         if row["low"] is not None:
