@@ -22,6 +22,7 @@ no list is ever expanded into pairs.
 
 from __future__ import annotations
 
+from bisect import bisect_right
 from collections.abc import Iterator
 
 import numpy as np
@@ -70,7 +71,7 @@ def shingle_sets(texts: list[str | None], words: int) -> list[np.ndarray]:
     ends = np.flatnonzero(data[starts] == 0)
     # n-grams of the whole slice; those that reach past the end of their text are not used.
     grams = np.zeros(len(hashes), np.uint64)
-    for i in range(words):
+    for i in range(min(words, len(hashes))):
         grams[: len(hashes) - i] += hashes[i:] * _ODD[260 + i]
     grams = _mix(grams)
     found, begin = [], 0
@@ -96,19 +97,20 @@ class Blocks:
     def __init__(self, percent: int):
         self.percent, self.bounds = percent, [1]
 
-    def level(self, size: int) -> int:
-        while self.bounds[-1] <= size:
-            self.bounds.append((self.bounds[-1] - 1) * 100 // self.percent + 1 if self.bounds[-1] > 1 else 2)
-            if self.bounds[-1] <= self.bounds[-2]:
-                self.bounds[-1] = self.bounds[-2] + 1
-        return int(np.searchsorted(self.bounds, size, "right"))
+    def bound(self, level: int) -> int:
+        """The least size of a level's own class."""
+        while len(self.bounds) <= level:
+            last = self.bounds[-1]
+            self.bounds.append(max(last + 1, (last - 1) * 100 // self.percent + 1))
+        return self.bounds[level]
 
     def keys(self, grams: np.ndarray) -> np.ndarray:
-        own = self.level(len(grams))
+        while self.bounds[-1] <= len(grams):
+            self.bound(len(self.bounds))
+        own = bisect_right(self.bounds, len(grams)) - 1
         found = []
         for level in (own, own + 1):
-            self.level(self.bounds[-1])
-            largest = self.bounds[level] - 1
+            largest = self.bound(level + 1) - 1
             differences = 2 * largest * (100 - self.percent) // (100 + self.percent)
             if not differences:
                 continue  # Similar sets of this size are equal.
@@ -143,40 +145,56 @@ def index_texts(documents: DataFrame, words: int, percent: int) -> DataFrame:
         index, f"doc_id {id_type}, n_shingles long, set_id long, keys array<long>")
 
 
-def choose_leaders(listed: DataFrame) -> DataFrame:
-    """Distinct pairs (member, leader) from rows (key, member, open).
+def index_lists(listed: DataFrame) -> DataFrame:
+    """Index lists with two different members, one of them open, from rows (key, member, open).
 
-    Only lists with two different members, one of them open, matter.  The
-    leader of a list is its member with the most company over all its lists.
+    Adds to key and member the list's number of rows (company), its least member
+    (low) and a signature, equal for lists of the same members.
     """
     same_key = Window.partitionBy("key")
-    lists = materialize(listed.select(
+    return materialize(listed.select(
         "*", F.count(F.lit(1)).over(same_key).alias("company"), F.min("member").over(same_key).alias("low"),
         F.max("member").over(same_key).alias("high"), F.max("open").over(same_key).alias("any_open"),
-    ).filter("low < high AND any_open").select("key", "member", "company"))
+        F.bit_xor(F.xxhash64("member")).over(same_key).alias("signature"),
+    ).filter("low < high AND any_open").select("key", "member", "company", "low", "signature"))
+
+
+def by_leader(lists: DataFrame) -> DataFrame:
+    """Groups (group, leader, member, size): members of all lists that have the same leader.
+
+    The leader of a list is its member with the most company over all its lists.
+    """
     company = lists.groupBy("member").agg(F.sum("company").alias("total"))
-    leader = F.max(F.struct("total", "member")).over(same_key)
+    leader = F.max(F.struct("total", "member")).over(Window.partitionBy("key"))
     led = lists.select("key", "member").join(company, "member").select("member", leader["member"].alias("leader"))
-    return led.filter("member <> leader").distinct()
+    pairs = led.filter("member <> leader").distinct()
+    sizes = pairs.groupBy("leader").agg(F.count(F.lit(1)).alias("size"))
+    return pairs.join(sizes, "leader").select(F.col("leader").alias("group"), "leader", "member", "size")
+
+
+def by_list(lists: DataFrame) -> DataFrame:
+    """Groups of the same form: each short list once, however many keys have it, and long ones by leader."""
+    short = lists.filter(F.col("company") <= SMALL_GROUP).filter("member <> low").select(
+        F.col("signature").alias("group"), F.col("low").alias("leader"), "member", (F.col("company") - 1).alias("size"))
+    return short.distinct().union(by_leader(lists.filter(F.col("company") > SMALL_GROUP)))
 
 
-def compare(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
-    """Compare members with their leaders: member, leader, linked, n_shingles and differing.
+def compare(groups: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """Compare members with their leaders: group, member, leader, linked, n_shingles and differing.
 
     In a small group, members that aren't linked to the leader are compared with
     the others too; links found so come as further rows, and nothing is left to
     do.  Members of larger groups come with all n-grams in which they differ from
     the leader.
     """
-    groups = pairs.groupBy("leader").agg(F.count(F.lit(1)).alias("size"))
-    groups = groups.withColumn("parts", F.ceil(F.col("size") / MEMBERS_PER_TASK).cast("int"))
-    leaders = groups.select(
-        F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), "leader", F.col("leader").alias("member"), "size")
-    members = pairs.join(groups, "leader").select(
-        F.pmod(F.xxhash64("member"), "parts").cast("int").alias("part"), "leader", "member", "size")
+    parts = F.ceil(F.col("size") / MEMBERS_PER_TASK).cast("int")
+    leaders = groups.select("group", "leader", "size").distinct().select(
+        F.explode(F.sequence(F.lit(0), parts - 1)).alias("part"), "group", "leader", F.col("leader").alias("member"), "size")
+    members = groups.select(
+        F.pmod(F.xxhash64("member"), parts).cast("int").alias("part"), "group", "leader", "member", "size")
     rows = leaders.union(members).join(texts.withColumnRenamed("set_id", "member"), "member")
     rows = rows.withColumn("follows", F.col("member") != F.col("leader"))
-    rows = rows.repartition("leader", "part").sortWithinPartitions("leader", "part", "follows")
+    rows = rows.repartition("group", "part").sortWithinPartitions("group", "leader", "part", "follows")
 
     def distance(a: np.ndarray, b: np.ndarray) -> tuple[bool, np.ndarray]:
         differing = np.setxor1d(a, b, assume_unique=True)
@@ -184,30 +202,30 @@ def compare(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> Dat
         return 100 * (union - len(differing)) >= percent * union, differing
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        first, group = np.zeros(0, np.uint64), []
+        first, earlier = np.zeros(0, np.uint64), []
         for batch in slices(batches):
             out = []
-            columns = (batch.column(c).to_pylist() for c in ("member", "leader", "size", "follows"))
-            for member, leader, size, follows, own in zip(*columns, shingle_sets(batch.column("text").to_pylist(), words)):
+            columns = (batch.column(c).to_pylist() for c in ("group", "member", "leader", "size", "follows"))
+            for group, member, leader, size, follows, own in zip(*columns, shingle_sets(batch.column("text").to_pylist(), words)):
                 if not follows:
-                    first, group = own, []
+                    first, earlier = own, []
                     continue
                 linked, differing = distance(own, first)
                 small = size <= SMALL_GROUP
-                out.append((member, leader, linked, len(own), [] if small else differing.view(np.int64)))
+                out.append((group, member, leader, linked, len(own), [] if small else differing.view(np.int64)))
                 if small:
-                    for other, was_linked, grams in group:
+                    for other, was_linked, grams in earlier:
                         if not (linked and was_linked) and distance(own, grams)[0]:
-                            out.append((member, other, True, len(own), []))
-                    group.append((member, linked, own))
+                            out.append((group, member, other, True, len(own), []))
+                    earlier.append((member, linked, own))
             if out:
                 *plain, differing = zip(*out)
                 yield pa.RecordBatch.from_arrays(
                     [*map(pa.array, plain), pa.array(differing, pa.list_(pa.int64()))],
-                    ["member", "leader", "linked", "n_shingles", "differing"])
+                    ["group", "member", "leader", "linked", "n_shingles", "differing"])
 
-    return rows.select("member", "leader", "size", "follows", "text").mapInArrow(
-        measure, "member long, leader long, linked boolean, n_shingles long, differing array<long>")
+    return rows.select("group", "member", "leader", "size", "follows", "text").mapInArrow(
+        measure, "group long, member long, leader long, linked boolean, n_shingles long, differing array<long>")
 
 
 def list_differences(compared: DataFrame, percent: int) -> DataFrame:
@@ -262,15 +280,15 @@ def group_texts(documents: DataFrame, words: int = SHINGLE_WORDS, percent: int =
     indexed = materialize(index_texts(documents, words, percent))
     sets = materialize(indexed.filter("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("least_id")))
     listed = indexed.select(F.explode("keys").alias("key"), F.col("set_id").alias("member"), F.lit(True).alias("open"))
-    pairs = materialize(choose_leaders(listed))
-    needed = pairs.select(F.explode(F.array("member", "leader")).alias("set_id")).distinct().join(sets, "set_id")
+    groups_left = materialize(by_leader(index_lists(listed)))
+    needed = groups_left.select(F.explode(F.array("member", "leader")).alias("set_id")).distinct().join(sets, "set_id")
     one_text = documents.select("doc_id", "text").join(needed, F.col("doc_id") == F.col("least_id"))
     texts = materialize(one_text.groupBy("set_id").agg(F.min("text").alias("text")))
     found = []
-    while not pairs.isEmpty():
-        compared = materialize(compare(pairs, texts, words, percent))
+    while not groups_left.isEmpty():
+        compared = materialize(compare(groups_left, texts, words, percent))
         found.append(compared.filter("linked").select(F.col("member").alias("a"), F.col("leader").alias("b")))
-        pairs = materialize(choose_leaders(list_differences(compared, percent)))
+        groups_left = materialize(by_list(index_lists(list_differences(compared, percent))))
     groups = sets.withColumn("root", F.col("set_id"))
     if found:
         links = found[0]
