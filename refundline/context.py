@@ -22,6 +22,11 @@ DEFAULT_ENV = "prod"
 SYSTEM_USER_ID = -1
 
 
+def wall_clock(time: _dt.datetime) -> Column:
+    """A date-time without zone as TIMESTAMP_NTZ; as text, so the driver's own zone can't shift it."""
+    return F.lit(time.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 @dataclass(frozen=True)
 class RunContext:
     """Instant (UTC), display zone, environment name and audit user of a run."""
@@ -57,7 +62,7 @@ class RunContext:
 
     def local_ts_col(self) -> Column:
         """Audit timestamp: local wall-clock time as TIMESTAMP_NTZ."""
-        return F.lit(self.local_time).cast("timestamp_ntz")
+        return wall_clock(self.local_time)
 
     def user_col(self) -> Column:
         return F.lit(self.user_id).cast("bigint")

@@ -163,6 +163,10 @@ def julian_date(d: Column | str, long_year: bool = False) -> Column:
     return F.concat(yy, F.lpad(F.dayofyear(d).cast("string"), 3, "0"))
 
 
+# The greatest claim id that fits the 8-digit sequence of a claim number.
+MAX_CLAIM_ID = 99_999_999
+
+
 def claim_number(src: Column | str, received_dt: Column | str, received_id: Column | str, style: str = "plain") -> Column:
     """Internal claim number: source digit, '0', date in Julian form and an 8-digit sequence.
 
@@ -183,7 +187,7 @@ def claim_number(src: Column | str, received_dt: Column | str, received_id: Colu
         text = F.concat(src, F.lit("0"), julian_date(received_dt, long_year=True), q)
     else:
         raise ValueError(f"unknown claim number style {style!r}")
-    return F.when((rid >= 0) & (rid <= 99_999_999), text)
+    return F.when((rid >= 0) & (rid <= MAX_CLAIM_ID), text)
 
 
 def json_object(*cols: Column | str) -> Column:

@@ -34,7 +34,9 @@ def _key_offsets(counts: DataFrame, order_cols: Sequence[str], start: int, bucke
         F.sum("_bucket_n").over(Window.partitionBy()).alias("_total"),
     ).fillna(0, subset=["_before"])
     inside = Window.partitionBy(*bucket_cols).orderBy(F.asc_nulls_first(last)).rowsBetween(Window.unboundedPreceding, -1)
-    keyed = counts.join(buckets, bucket_cols, "inner").select(
+    buckets = buckets.withColumnsRenamed({c: f"_at{i}" for i, c in enumerate(bucket_cols)})
+    same = [F.col(c).eqNullSafe(F.col(f"_at{i}")) for i, c in enumerate(bucket_cols)]
+    keyed = counts.join(buckets, same, "inner").select(
         *order_cols,
         "_n",
         (F.lit(start) + F.col("_before") + F.coalesce(F.sum("_n").over(inside), F.lit(0))).alias("_first"),
@@ -122,7 +124,7 @@ def number_within(
     cond = [staged[c].eqNullSafe(F.col(f"_o{i}")) for i, c in enumerate(group)]
     joined = staged.join(offsets, cond, "inner").drop(*[f"_o{i}" for i in range(len(group))])
     inner = Window.partitionBy(*group).orderBy(*key_cols)
-    out = joined.withColumn(out_col, (F.col("_offset") + F.row_number().over(inner)).cast("int"))
+    out = joined.withColumn(out_col, F.col("_offset") + F.row_number().over(inner))
     return out.drop("_offset", *seg_cols, *key_cols)
 
 

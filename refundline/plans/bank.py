@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from refundline import codes
 from refundline.contracts import BANK_FILE_CONTRACT, BANK_FILE_MAPPING
-from refundline.context import RunContext, default_run
-from refundline.operators.quality import null_counts
+from refundline.context import RunContext, default_run, wall_clock
+from refundline.operators.quality import assert_not_null, null_counts
 from refundline.sinks.writers import empty_manifest, write_export, written_file_manifest
 from refundline.sources.tables import Tables
 
@@ -36,7 +36,7 @@ def bookmark(manifest: DataFrame, file_type: str = codes.FILE_BANK,
 
 def changed_rows(bank: DataFrame, mark: _dt.datetime) -> DataFrame:
     """Bank rows refreshed strictly after the bookmark (NULL never qualifies)."""
-    return bank.filter(F.col("refresh_ts") > F.lit(mark).cast("timestamp_ntz"))
+    return bank.filter(F.col("refresh_ts") > wall_clock(mark))
 
 
 def to_bank_file(bank: DataFrame, operation: str | None = None) -> DataFrame:
@@ -77,7 +77,7 @@ def changed_since_last_export(spark: SparkSession, tables_dir: str) -> DataFrame
     t = Tables(spark, tables_dir)
     mark = bookmark(t.file_manifest)
     return changed_rows(t.bank_detail, mark).select(
-        "bank_file_dtl_id", "payee_id", "refresh_ts", F.lit(mark).cast("timestamp_ntz").alias("bookmark_ts")
+        "bank_file_dtl_id", "payee_id", "refresh_ts", wall_clock(mark).alias("bookmark_ts")
     )
 
 
@@ -107,6 +107,7 @@ def publish_bank_extract(spark: SparkSession, tables_dir: str, out_root: str, sn
     """Write the payee bank file (incremental, or a full snapshot) and return its manifest; nothing when empty."""
     run = run or default_run()
     rows = bank_extract_snapshot(spark, tables_dir) if snapshot else bank_extract_incremental(spark, tables_dir).drop("refresh_ts")
-    if not write_export(rows, out_root, [F.col("bank_file_dtl_id")]):
+    assert_not_null(rows, list(BANK_FILE_CONTRACT.required))
+    if not write_export(rows, out_root, ["bank_file_dtl_id"], [name for name, _, _ in BANK_FILE_MAPPING]):
         return empty_manifest(spark, codes.FILE_BANK, run)
     return written_file_manifest(spark, out_root, (), codes.FILE_BANK, run)

@@ -19,6 +19,8 @@ from refundline.operators.relational import bounded_broadcast
 from refundline.plans.claim_state import CLAIM_KEY, one_per_claim
 
 NOTICE_COLUMNS = [n for n, _ in NOTICE_ROW_COLUMNS]
+# What a partner's file holds: the contract's columns, without those that route a row.
+FILE_COLUMNS = [n for n, _ in NOTICE_CONTRACT.columns]
 NOTICE_TYPES = dict(NOTICE_ROW_COLUMNS)
 PARTNER = ("MANUFACTURER_ID", "DRUG_ID")
 

@@ -27,11 +27,11 @@ from refundline.operators.relational import bounded_broadcast, forward_fill_segm
 from refundline.operators.sequence import number_within
 from refundline.plans.claim_state import CLAIM_KEY, one_per_claim, partner_refs
 from refundline.plans.notice_rows import (
-    KIND_ERROR, KIND_HEARTBEAT, KIND_NEW, KIND_RESEND, NOTICE_COLUMNS, PARTNER,
+    FILE_COLUMNS, KIND_ERROR, KIND_HEARTBEAT, KIND_NEW, KIND_RESEND, NOTICE_COLUMNS, PARTNER,
     claim_side, default_mapping, manufacturers, pricing_rows, public, strict_violation, to_notice_rows,
 )
 from refundline.plans.responses import latest_responses, latest_unsent_errors
-from refundline.plans.partners import NOTICE_KIND, file_names
+from refundline.plans.partners import NOTICE_KIND, file_names, partner_of_path
 from refundline.sinks.writers import (
     write_named_partner_files, write_partner_files, write_quarantine, written_file_manifest,
 )
@@ -177,6 +177,7 @@ def arrange_files(rows: DataFrame) -> DataFrame:
     keys, segments = file_order_keys()
     numbered = materialize(number_within(materialize(rows), list(PARTNER), keys, segments, "file_seq"))
     keys, segments = file_order_keys()
+    numbered = numbered.withColumn("file_seq", F.col("file_seq").cast("int"))
     filled = forward_fill_segmented(numbered, "PROCESS_DT", list(PARTNER), keys, "_filled_dt", segments)
     return filled.withColumn("PROCESS_DT", F.col("_filled_dt")).drop("_filled_dt")
 
@@ -419,8 +420,8 @@ def run_daily_notices(spark: SparkSession, tables_dir: str, out_root: str, run:
     targets = {(str(r.mfr_id), r.drug_id): (r.folder, r.file_name) for r in names}
     files = os.path.join(out_root, "files")
     rows = public(written(run_rows), ("file_seq", "next_msg_cd"))
-    write_named_partner_files(rows, os.path.join(out_root, "_staging"), files, list(PARTNER), [F.col("file_seq")], targets)
-    manifest = written_file_manifest(spark, files, list(PARTNER), codes.FILE_NOTICE, run, recursive=True)
+    write_named_partner_files(rows, os.path.join(out_root, "_staging"), files, list(PARTNER), "file_seq", FILE_COLUMNS, targets)
+    manifest = written_file_manifest(spark, files, list(PARTNER), codes.FILE_NOTICE, run, path_keys=partner_of_path())
     manifest.write.parquet(os.path.join(out_root, "manifest"))
     write_quarantine(public(run_rows.filter("_withheld"), ("file_seq",)), os.path.join(out_root, "quarantine"))
     routed = materialize(routing(run_rows))

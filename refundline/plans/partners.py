@@ -6,7 +6,7 @@ not identify partners (one manufacturer is spelled two ways); IDs do.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from refundline.context import RunContext, default_run
@@ -41,6 +41,13 @@ def file_names(partners: DataFrame, run: RunContext, kind: str = NOTICE_KIND) ->
     )
 
 
+def partner_of_path() -> list[Column]:
+    """Manufacturer and drug of a partner file, read from the folders that ``file_names`` gives it."""
+    path = F.url_decode(F.element_at(F.split("_metadata.file_path", "/mfr-"), -1))
+    return [F.split_part(path, F.lit("/"), F.lit(1)).cast("bigint").alias("MANUFACTURER_ID"),
+            F.split_part(path, F.lit("/"), F.lit(3)).alias("DRUG_ID")]
+
+
 # ------------------------------------------------- registered (spark, dir) jobs
 
 def partner_roster(spark: SparkSession, tables_dir: str) -> DataFrame:

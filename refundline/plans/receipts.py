@@ -24,11 +24,11 @@ from refundline.operators.sequence import number_within
 from refundline.operators.relational import bounded_broadcast
 from refundline.plans.claim_state import CLAIM_KEY, partner_refs
 from refundline.plans.notice_rows import (
-    KIND_RECEIPT, NOTICE_COLUMNS, PARTNER, claim_side, default_mapping, payment_result_mapping, response_mapping,
+    FILE_COLUMNS, KIND_RECEIPT, NOTICE_COLUMNS, PARTNER, claim_side, default_mapping, payment_result_mapping, response_mapping,
     to_notice_rows,
 )
 from refundline.plans.notices import file_order_keys, latest_response_rows
-from refundline.plans.partners import RECEIPT_KIND, file_names
+from refundline.plans.partners import RECEIPT_KIND, file_names, partner_of_path
 from refundline.sinks.writers import (
     empty_manifest, write_named_partner_files, write_partner_files, write_quarantine, written_file_manifest,
 )
@@ -73,6 +73,7 @@ def receipt_rows(candidates: DataFrame, run: RunContext) -> DataFrame:
                           keep=("_msg", "claim_loctn_cd"))
     keys, segments = file_order_keys()
     numbered = number_within(materialize(rows), list(PARTNER), keys, segments, "file_seq")
+    numbered = numbered.withColumn("file_seq", F.col("file_seq").cast("int"))
     return numbered.withColumnRenamed("_msg", "next_msg_cd")
 
 
@@ -153,8 +154,8 @@ def run_daily_receipts(spark: SparkSession, tables_dir: str, out_root: str, run:
         empty_manifest(spark, codes.FILE_RECEIPT, run).write.parquet(manifest_dir)
     else:
         out = deliverable.select(*NOTICE_COLUMNS, "file_seq", "next_msg_cd")
-        write_named_partner_files(out, os.path.join(out_root, "_staging"), files, list(PARTNER), [F.col("file_seq")], targets)
-        written_file_manifest(spark, files, list(PARTNER), codes.FILE_RECEIPT, run, recursive=True).write.parquet(manifest_dir)
+        write_named_partner_files(out, os.path.join(out_root, "_staging"), files, list(PARTNER), "file_seq", FILE_COLUMNS, targets)
+        written_file_manifest(spark, files, list(PARTNER), codes.FILE_RECEIPT, run, path_keys=partner_of_path()).write.parquet(manifest_dir)
     write_quarantine(rows.join(bounded_broadcast(keys), list(PARTNER), "left_anti").select(*NOTICE_COLUMNS),
                      os.path.join(out_root, "quarantine"))
     target = map_code("next_msg_cd", codes.MESSAGE_LOCATIONS)

@@ -4,6 +4,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from refundline.contracts import NOTICE_CONTRACT
 from refundline.plans import notices
 
 
@@ -54,7 +55,8 @@ def test_bank_and_payment_exports(spark, sf_dir, scratch):
     assert sum(r.file_rec_cnt for r in pay.collect()) == exported
     if exported:
         back = spark.read.parquet(os.path.join(scratch, "pay"))
-        assert back.columns == list(payments.PAYMENT_FILE_COLUMNS) + ["RECEIVED_DT", "RECEIVED_ID"]
+        assert back.columns == list(payments.PAYMENT_FILE_COLUMNS)
+        assert pay.count() == 1
 
 
 def test_daily_notice_run_writes_every_output(spark, sf_dir, scratch):
@@ -76,7 +78,8 @@ def test_daily_notice_run_writes_every_output(spark, sf_dir, scratch):
     run_rows = notices.notice_run(spark, sf_dir)
     assert sum(r.file_rec_cnt for r in manifest) == run_rows.count()
     back = spark.read.option("recursiveFileLookup", True).parquet(os.path.join(root, "files"))
-    assert back.columns == run_rows.columns
+    assert back.columns == [name for name, _ in NOTICE_CONTRACT.columns]
+    assert len(manifest) == len(names)
     for sub in ("claim_location", "location_history", "first_notice_dates", "response_errors", "outbox"):
         assert os.path.isdir(os.path.join(root, sub)), sub
     moved = spark.read.parquet(os.path.join(root, "claim_location")).filter("moved").count()
