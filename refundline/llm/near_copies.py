@@ -27,7 +27,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from refundline.llm.text import slices
@@ -146,17 +146,19 @@ def index_texts(documents: DataFrame, words: int, percent: int) -> DataFrame:
 
 
 def index_lists(listed: DataFrame) -> DataFrame:
-    """Index lists with two different members, one of them open, from rows (key, member, open).
+    """Index lists that may hold new links, from rows (key, member, open, across).
 
-    Adds to key and member the list's number of rows (company), its least member
-    (low) and a signature, equal for lists of the same members.
+    Such a list has two different members, one of them open; if it is for links
+    across, between open members and others, it has both.  Adds to key and member
+    the list's number of rows (company), its least member (low) and a signature,
+    equal for lists of the same members.
     """
     same_key = Window.partitionBy("key")
     return materialize(listed.select(
         "*", F.count(F.lit(1)).over(same_key).alias("company"), F.min("member").over(same_key).alias("low"),
         F.max("member").over(same_key).alias("high"), F.max("open").over(same_key).alias("any_open"),
-        F.bit_xor(F.xxhash64("member")).over(same_key).alias("signature"),
-    ).filter("low < high AND any_open").select("key", "member", "company", "low", "signature"))
+        F.min("open").over(same_key).alias("all_open"), F.bit_xor(F.xxhash64("member")).over(same_key).alias("signature"),
+    ).filter("low < high AND any_open AND NOT (across AND all_open)").select("key", "member", "company", "low", "signature"))
 
 
 def by_leader(lists: DataFrame) -> DataFrame:
@@ -229,23 +231,37 @@ def compare(groups: DataFrame, texts: DataFrame, words: int, percent: int) -> Da
 
 
 def list_differences(compared: DataFrame, percent: int) -> DataFrame:
-    """Index lists (key, member, open) by n-grams in which members of large groups differ from their leader.
-
-    Two similar members differ in at most ``most`` n-grams.  If their differences
-    from the leader number d and e, they share at least (d + e - most) / 2 of
-    them, so some shared one is among the first (d - e + most) / 2 + 1 in any common order.
-    Rarest first keeps the lists short: what sets the leader itself apart comes last.
+    """Index lists (key, member, open, across) by n-grams in which members of large groups differ from their leader.
+
+    Members not linked to the leader are open.  Two similar members differ in at
+    most ``most`` n-grams.  If their differences from the leader number d and e,
+    they share at least (d + e - most) / 2 of them, so some shared one is among
+    the first (d - e + most) / 2 + 1 in any common order.  Rarest first keeps the
+    lists short: what sets the leader itself apart comes last.  Open members have
+    many differences, which makes e large and the part to list small.  So links
+    between two of them have lists of their own, apart from those across, between
+    an open member and one linked to the leader.
     """
-    large = compared.filter(F.size("differing") > 0).withColumn("d", F.size("differing"))
-    groups = large.groupBy("leader").agg(F.min("d").alias("least_d"), F.max(~F.col("linked")).alias("unsettled"))
-    rows = large.join(groups.filter("unsettled"), "leader")
-    most = F.floor(F.col("n_shingles") * (100 - percent) / percent)
-    wanted = F.least(most, F.floor((F.col("d") - F.col("least_d") + most) / 2)) + 1
-    grams = materialize(rows.select("leader", "member", (~F.col("linked")).alias("open"), wanted.alias("wanted"), F.explode("differing").alias("gram")))
+    large = compared.filter(F.size("differing") > 0).withColumn("d", F.size("differing")).withColumn("open", ~F.col("linked"))
+    groups = large.groupBy("leader").agg(
+        F.min(F.when(F.col("open"), F.col("d"))).alias("least_open"), F.min(F.when(F.col("linked"), F.col("d"))).alias("least_linked"),
+        F.max("n_shingles").alias("largest"))
+    rows = large.join(groups.filter("least_open IS NOT NULL"), "leader")
+    partner = F.least("largest", F.floor(F.col("n_shingles") * 100 / percent))
+    most = F.floor((F.col("n_shingles") + partner) * (100 - percent) / (100 + percent))
+
+    def first(least: str) -> Column:
+        return F.least(most, F.floor((F.col("d") - F.col(least) + most) / 2)) + 1
+
+    grams = materialize(rows.select(
+        "leader", "member", "open", first("least_open").alias("for_open"),
+        F.when(F.col("least_linked").isNotNull(), first("least_linked")).alias("for_linked"), F.explode("differing").alias("gram")))
     shared = grams.groupBy("leader", "gram").agg(F.count(F.lit(1)).alias("n"))
     rarest = Window.partitionBy("leader", "member").orderBy("n", "gram")
-    ranked = grams.join(shared, ["leader", "gram"]).withColumn("place", F.row_number().over(rarest))
-    return ranked.filter("place <= wanted AND n > 1").select(F.xxhash64("leader", "gram").alias("key"), "member", "open")
+    ranked = grams.join(shared, ["leader", "gram"]).withColumn("place", F.row_number().over(rarest)).filter("n > 1")
+    listed = ranked.withColumn("across", F.explode(F.array(F.lit(False), F.lit(True)))).filter(
+        "IF(across AND open, place <= for_linked, place <= for_open) AND (across OR open)")
+    return listed.select(F.xxhash64("leader", "gram", "across").alias("key"), "member", "open", "across")
 
 
 def connect(links: DataFrame) -> DataFrame:
@@ -279,7 +295,7 @@ def group_texts(documents: DataFrame, words: int = SHINGLE_WORDS, percent: int =
     """
     indexed = materialize(index_texts(documents, words, percent))
     sets = materialize(indexed.filter("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("least_id")))
-    listed = indexed.select(F.explode("keys").alias("key"), F.col("set_id").alias("member"), F.lit(True).alias("open"))
+    listed = indexed.select(F.explode("keys").alias("key"), F.col("set_id").alias("member"), F.lit(True).alias("open"), F.lit(False).alias("across"))
     groups_left = materialize(by_leader(index_lists(listed)))
     needed = groups_left.select(F.explode(F.array("member", "leader")).alias("set_id")).distinct().join(sets, "set_id")
     one_text = documents.select("doc_id", "text").join(needed, F.col("doc_id") == F.col("least_id"))

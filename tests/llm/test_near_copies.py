@@ -31,7 +31,7 @@ def edited(text, edits, seed):
     return " ".join(w)
 
 
-@pytest.mark.parametrize("words_,percent,small", [(3, 90, 50), (5, 80, 12)])
+@pytest.mark.parametrize("words_,percent,small", [(3, 90, 50), (3, 90, 12), (5, 80, 12)])
 def test_groups_equal_brute_force(documents, words, monkeypatch, words_, percent, small):
     """Also with a low limit for small groups, so that later rounds have work."""
     monkeypatch.setattr(near_copies, "SMALL_GROUP", small)
@@ -39,6 +39,10 @@ def test_groups_equal_brute_force(documents, words, monkeypatch, words_, percent
     rows = [(i, edited(base, i % 9, i), None) for i in range(40)]
     rows += [(100 + i, passage + " " + words(3 + i, 100 + i), None) for i in range(40)]
     rows += [(200 + i, words(9 + i // 4, 7) + " end" * (i % 3), None) for i in range(40)]
+    chain = base
+    for i in range(40):  # Each text adds one edit to the one before: neighbours are linked, far ones aren't.
+        chain = edited(chain, 1, i)
+        rows.append((400 + i, chain, None))
     rows += [(300, None, None), (301, "", None), (302, " \n", None), (303, "One two", None), (304, "one  TWO", None),
              (305, "Ö x y", None), (306, "ö x y", None), (307, base.upper(), None), (308, words(20_000, 3), None), (309, words(20_000, 3), None)]
     found = near_copies.group_texts(documents(rows), words_, percent).collect()
