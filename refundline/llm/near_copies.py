@@ -295,7 +295,8 @@ def group_texts(documents: DataFrame, words: int = SHINGLE_WORDS, percent: int =
     """
     indexed = materialize(index_texts(documents, words, percent))
     sets = materialize(indexed.filter("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("least_id")))
-    listed = indexed.select(F.explode("keys").alias("key"), F.col("set_id").alias("member"), F.lit(True).alias("open"), F.lit(False).alias("across"))
+    one_each = indexed.join(sets.select("least_id"), F.col("doc_id") == F.col("least_id"), "left_semi")
+    listed = one_each.select(F.explode("keys").alias("key"), F.col("set_id").alias("member"), F.lit(True).alias("open"), F.lit(False).alias("across"))
     groups_left = materialize(by_leader(index_lists(listed)))
     needed = groups_left.select(F.explode(F.array("member", "leader")).alias("set_id")).distinct().join(sets, "set_id")
     one_text = documents.select("doc_id", "text").join(needed, F.col("doc_id") == F.col("least_id"))
