@@ -4,8 +4,8 @@ Each partner (manufacturer ID and drug) receives one file per run.  Rows are
 ordered inside a file by provider ID (NULL last), claim number and received
 date; process dates missing on a row are filled from the previous row in that
 order.  Rows that miss a strictly required value, or belong to no roster
-partner, are withheld.  Partners without rows get one heartbeat row so every
-partner still receives a file.  The run also yields the state changes it
+partner, are withheld.  Partners without rows get one heartbeat row, and those
+whose rows are all withheld an empty file, so every partner receives a file.  The run also yields the state changes it
 causes: claim routing by message code, first-notice dates, errors marked as
 reported and queue messages for claims that need no response.
 """
@@ -15,7 +15,7 @@ from __future__ import annotations
 import os
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from refundline import codes
@@ -33,7 +33,7 @@ from refundline.plans.notice_rows import (
 from refundline.plans.responses import latest_responses, latest_unsent_errors
 from refundline.plans.partners import NOTICE_KIND, file_names, partner_of_path
 from refundline.sinks.writers import (
-    write_named_partner_files, write_partner_files, write_quarantine, written_file_manifest,
+    partner_folder, write_empty_files, write_named_partner_files, write_partner_files, write_quarantine, written_file_manifest,
 )
 from refundline.sources.tables import Tables
 
@@ -372,18 +372,27 @@ __all__ = ["NOTICE_COLUMNS"]
 
 # ------------------------------------------------------------ publishing
 
+def partners_without_rows(run_rows: DataFrame, inputs: NoticeInputs) -> list[Row]:
+    """Roster partners whose rows are all withheld; they get an empty file."""
+    return file_counts(run_rows, inputs.drug_product, inputs.run).filter("file_rec_cnt = 0").select("mfr_id", "drug_id").collect()
+
+
 def publish_notice_run(spark: SparkSession, tables_dir: str, out_root: str, run: RunContext | None = None) -> DataFrame:
     """Run the daily notices, write one folder of files per manufacturer and drug, and return the manifest.
 
     Rows go out in file order (``file_seq``); a large partner spans several
-    part files whose name order is the file order.  The manifest is read
+    part files whose name order is the file order, and a partner whose rows are
+    all withheld gets one file without rows.  The manifest is read
     back from the files written, so it counts what was delivered.  Routing,
     first-notice dates and error marking are derived from the same run rows
     with ``routing``, ``first_notice_dates`` and ``errors_marked_sent``.
     """
     inputs = NoticeInputs.read(spark, tables_dir, run)
-    rows = public(written(notice_run_rows(inputs)), ("file_seq", "next_msg_cd"))
+    run_rows = materialize(notice_run_rows(inputs))
+    rows = public(written(run_rows), ("file_seq", "next_msg_cd"))
     write_partner_files(rows, out_root, list(PARTNER), [F.col("file_seq")])
+    folders = [partner_folder(spark, dict(zip(PARTNER, p))) for p in partners_without_rows(run_rows, inputs)]
+    write_empty_files(rows.drop(*PARTNER), [os.path.join(out_root, f, "part-00000-empty.parquet") for f in folders])
     return written_file_manifest(spark, out_root, list(PARTNER), codes.FILE_NOTICE, inputs.run)
 
 
@@ -402,7 +411,7 @@ def run_daily_notices(spark: SparkSession, tables_dir: str, out_root: str, run:
     Writes below ``out_root``:
 
     * ``files/mfr-{id}/mrn/{drug}/{ref}_{drug}_MRN_{env}_{stamp}.parquet``: one file per partner
-      (numbered parts when a partner's file is split), rows in file order;
+      (numbered parts when a partner's file is split), rows in file order, none if all are withheld;
     * ``manifest``: one row per written file, type 004, COMPLETED;
     * ``quarantine``: withheld rows as CSV with a header, only when there are any;
     * ``claim_location`` and ``location_history``: routed claims and one history row per move;
@@ -421,6 +430,8 @@ def run_daily_notices(spark: SparkSession, tables_dir: str, out_root: str, run:
     files = os.path.join(out_root, "files")
     rows = public(written(run_rows), ("file_seq", "next_msg_cd"))
     write_named_partner_files(rows, os.path.join(out_root, "_staging"), files, list(PARTNER), "file_seq", FILE_COLUMNS, targets)
+    empty = [targets[str(p.mfr_id), p.drug_id] for p in partners_without_rows(run_rows, inputs)]
+    write_empty_files(rows.select(*FILE_COLUMNS), [os.path.join(files, folder, name) for folder, name in empty])
     manifest = written_file_manifest(spark, files, list(PARTNER), codes.FILE_NOTICE, run, path_keys=partner_of_path())
     manifest.write.parquet(os.path.join(out_root, "manifest"))
     write_quarantine(public(run_rows.filter("_withheld"), ("file_seq",)), os.path.join(out_root, "quarantine"))

@@ -2,11 +2,14 @@
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from refundline.contracts import NOTICE_CONTRACT
 from refundline.plans import notices
 
+from tests.conftest import data_root
+
 
 def test_published_files_hold_the_run(spark, sf_dir, scratch):
     root = os.path.join(scratch, "notices")
@@ -29,6 +32,21 @@ def test_published_files_hold_the_run(spark, sf_dir, scratch):
         assert seqs == sorted(seqs) and len(set(seqs)) == len(seqs), partner
 
 
+@pytest.mark.parametrize("publish", [notices.publish_notice_run, notices.run_daily_notices])
+def test_partners_with_all_rows_withheld_get_an_empty_file(spark, scratch, publish):
+    tables = os.path.join(data_root(), "sf0.001")
+    root = os.path.join(scratch, "notices")
+    written = {}
+    for r in publish(spark, tables, root).collect():
+        written[r.MANUFACTURER_ID, r.DRUG_ID] = written.get((r.MANUFACTURER_ID, r.DRUG_ID), 0) + r.file_rec_cnt
+    assert written == {(r.mfr_id, r.drug_id): r.file_rec_cnt for r in notices.partner_file_counts(spark, tables).collect()}
+    assert 0 in written.values()
+    for folder, _, files in os.walk(os.path.join(root, "files")):
+        for f in files:
+            if f.endswith(".parquet"):
+                assert spark.read.parquet(os.path.join(folder, f)).columns == [name for name, _ in NOTICE_CONTRACT.columns]
+
+
 def test_published_receipts_hold_the_run(spark, sf_dir, scratch):
     from refundline.plans import receipts
 
