@@ -30,7 +30,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from refundline.llm.text import slices
+from refundline.llm.text import n_words, slices
 from refundline.operators.lineage import materialize
 from refundline.sources.tables import read_table
 
@@ -125,8 +125,13 @@ class Blocks:
         return np.concatenate(found) if found else np.zeros(0, np.uint64)
 
 
+def row_key() -> Column:
+    """A document's key, never NULL: equal only for rows with the same doc_id and the same text."""
+    return F.xxhash64("doc_id", "text")
+
+
 def index_texts(documents: DataFrame, words: int, percent: int) -> DataFrame:
-    """One row per text: doc_id, n_shingles, set_id (equal for equal sets) and its block keys."""
+    """One row per text: doc_id, row_key, n_shingles, set_id (equal for equal sets) and its block keys."""
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         blocks = Blocks(percent)
@@ -136,13 +141,13 @@ def index_texts(documents: DataFrame, words: int, percent: int) -> DataFrame:
             keys = [blocks.keys(s) if len(s) else s for s in sets]
             ends = np.cumsum([0, *map(len, keys)], dtype=np.int32)
             yield pa.RecordBatch.from_arrays([
-                batch.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()), pa.array(ids, pa.int64()),
+                batch.column("doc_id"), batch.column("row_key"), pa.array([len(s) for s in sets], pa.int64()), pa.array(ids, pa.int64()),
                 pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(keys).view(np.int64))),
-            ], ["doc_id", "n_shingles", "set_id", "keys"])
+            ], ["doc_id", "row_key", "n_shingles", "set_id", "keys"])
 
     id_type = dict(documents.dtypes)["doc_id"]
-    return documents.select("doc_id", "text").mapInArrow(
-        index, f"doc_id {id_type}, n_shingles long, set_id long, keys array<long>")
+    return documents.select("doc_id", "text", row_key().alias("row_key")).mapInArrow(
+        index, f"doc_id {id_type}, row_key long, n_shingles long, set_id long, keys array<long>")
 
 
 def index_lists(listed: DataFrame) -> DataFrame:
@@ -286,20 +291,21 @@ def connect(links: DataFrame) -> DataFrame:
         before = now
 
 
-def group_texts(documents: DataFrame, words: int = SHINGLE_WORDS, percent: int = SIMILAR_PERCENT) -> DataFrame:
-    """For every text, its set size and the least doc_id it is linked with, directly or through others.
+def with_first(documents: DataFrame, words: int, percent: int) -> DataFrame:
+    """Every document's doc_id, row_key and n_shingles, and the first document of its group.
 
-    Two texts are linked when they share at least ``percent`` of all their
-    distinct word n-grams.  Texts without words are linked with nothing.  Returns
-    one row per document: doc_id, n_shingles, component_id.
+    ``first`` holds the doc_id and row_key of the document with the least doc_id;
+    documents without one come last.  It is NULL for texts without words.
     """
     indexed = materialize(index_texts(documents, words, percent))
-    sets = materialize(indexed.filter("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("least_id")))
-    one_each = indexed.join(sets.select("least_id"), F.col("doc_id") == F.col("least_id"), "left_semi")
+    sets = materialize(indexed.filter("n_shingles > 0").groupBy("set_id").agg(
+        F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key")).alias("first")))
+    one_each = indexed.join(sets.select(F.col("first.row_key").alias("row_key")), "row_key", "left_semi")
     listed = one_each.select(F.explode("keys").alias("key"), F.col("set_id").alias("member"), F.lit(True).alias("open"), F.lit(False).alias("across"))
     groups_left = materialize(by_leader(index_lists(listed)))
-    needed = groups_left.select(F.explode(F.array("member", "leader")).alias("set_id")).distinct().join(sets, "set_id")
-    one_text = documents.select("doc_id", "text").join(needed, F.col("doc_id") == F.col("least_id"))
+    needed = groups_left.select(F.explode(F.array("member", "leader")).alias("set_id")).distinct().join(sets, "set_id").select(
+        "set_id", F.col("first.row_key").alias("row_key"))
+    one_text = documents.select("text", row_key().alias("row_key")).join(needed, "row_key")
     texts = materialize(one_text.groupBy("set_id").agg(F.min("text").alias("text")))
     found = []
     while not groups_left.isEmpty():
@@ -312,21 +318,34 @@ def group_texts(documents: DataFrame, words: int = SHINGLE_WORDS, percent: int =
         for more in found[1:]:
             links = links.union(more)
         groups = sets.join(connect(links), F.col("set_id") == F.col("node"), "left").select(
-            "set_id", "least_id", F.coalesce("root", "set_id").alias("root"))
-    least = groups.groupBy("root").agg(F.min("least_id").alias("component_id"))
-    named = groups.join(least, "root").select("set_id", "component_id")
-    joined = indexed.select("doc_id", "n_shingles", "set_id").join(named, "set_id", "left")
-    alone = F.col("n_shingles") == 0
-    return joined.select("doc_id", "n_shingles", F.when(alone, F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"))
+            "set_id", "first", F.coalesce("root", "set_id").alias("root"))
+    least = groups.groupBy("root").agg(F.min("first").alias("first"))
+    named = groups.select("set_id", "root").join(least, "root").select("set_id", "first")
+    return indexed.select("doc_id", "row_key", "n_shingles", "set_id").join(named, "set_id", "left").drop("set_id")
+
+
+def group_texts(documents: DataFrame, words: int = SHINGLE_WORDS, percent: int = SIMILAR_PERCENT) -> DataFrame:
+    """For every text, its set size and the least doc_id it is linked with, directly or through others.
+
+    Two texts are linked when they share at least ``percent`` of all their
+    distinct word n-grams.  Texts without words are linked with nothing.  Returns
+    one row per document: doc_id, n_shingles, component_id.
+    """
+    return with_first(documents, words, percent).select(
+        "doc_id", "n_shingles", F.when(F.col("first").isNull(), F.col("doc_id")).otherwise(F.col("first.doc_id")).alias("component_id"))
 
 
-def keep_first_copies(documents: DataFrame, **options) -> DataFrame:
+def keep_first_copies(documents: DataFrame, words: int = SHINGLE_WORDS, percent: int = SIMILAR_PERCENT) -> DataFrame:
     """One document of each group, that with the least doc_id, in the documents' own columns.
 
-    Rows that share this doc_id are reduced to one; texts without words stay.
+    Texts without words stay.  Rows that repeat both doc_id and text are reduced
+    to one, except texts without words that have no doc_id: nothing tells whether
+    these are one document.
     """
-    kept = group_texts(documents, **options).filter("doc_id = component_id").select(F.col("doc_id").alias("_kept")).distinct()
-    return documents.join(kept, F.col("doc_id") == F.col("_kept")).drop("_kept").dropDuplicates(["doc_id"])
+    first = with_first(documents, words, percent).filter("first IS NULL OR row_key = first.row_key").select("row_key")
+    blank = F.col("doc_id").isNull() & (n_words(F.col("text")) == 0)
+    kept = documents.filter(~blank).withColumn("_key", row_key()).join(first, F.col("_key") == F.col("row_key"), "left_semi")
+    return kept.dropDuplicates(["_key"]).drop("_key").union(documents.filter(blank))
 
 
 def group_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

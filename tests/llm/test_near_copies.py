@@ -55,3 +55,14 @@ def test_one_document_of_each_group_stays(documents, words):
     assert sorted(r["doc_id"] for r in kept.collect()) == [1, 3, 4, 5]
     assert kept.columns == documents(rows).columns
     assert near_copies.group_texts(documents([])).count() == 0
+
+
+def test_texts_without_or_with_shared_ids_stay(documents, words):
+    """Ids may be missing, or name several texts; each text without a near copy stays."""
+    text = [words(50, i) for i in range(8)]
+    rows = [(None, text[0], "a"), (None, text[1], "a"), (None, text[1] + " end", "a"), (None, None, "a"), (None, None, "b"),
+            (1, text[2], "a"), (1, text[3], "a"), (1, text[4], "a"), (2, text[4] + " end", "a"), (3, text[5], "a"), (None, text[5], "a")]
+    kept = sorted((r["doc_id"] or 0, r["text"] or "") for r in near_copies.keep_first_copies(documents(rows)).collect())
+    one_of_two = [t for i, t in kept if t.startswith(text[1])]
+    assert len(one_of_two) == 1
+    assert kept == sorted([(0, text[0]), (0, one_of_two[0]), (0, ""), (0, ""), *((1, t) for t in text[2:5]), (3, text[5])])
