@@ -4,7 +4,8 @@ Words written to slip past a filter ("1d10t", "i d i o t", "idiooot") are taken
 as noisy copies of plain words.  Each character of a disguised word may stand
 for several letters, or for none where it only separates or repeats.  Viterbi's
 algorithm finds the likeliest letters through that lattice under a character
-language model counted over all documents.  Plain and restored words are then
+language model counted over all documents.  Spaced-out letters may hold several
+words; known words tell where each ends.  Plain and restored words are then
 scored with markers learned from labelled texts: words and word beginnings that
 occur in toxic texts and hardly ever in others.
 """
@@ -49,10 +50,13 @@ LEAST_TEXTS, ERRORS, LEAST_WEIGHT = 5, 2.0, 1.0
 # Hashes by which copies among the labelled texts are found.
 COPY_HASHES = 3
 REMEMBERED = 200_000
+# Words that help to part spaced-out letters: so many, besides markers, of this length at most.
+FREQUENT_WORDS, LONGEST_WORD = 50_000, 24
 TOXIC_SCORE = 0.5
 
 DISGUISED = re.compile(r"[^\W\d_][\d@$!|+*._-]+[^\W\d_]|^[\d@$!|]+[^\W\d_]{2}|([^\W\d_])\1\1").search
-SPACED = re.compile(r"(?<!\S)\S(?:\s\S){3,}(?!\S)").findall
+# Quotes, brackets and the like may come before the first character, and punctuation after the last.
+SPACED = re.compile(r"(?<!\S)[^\w\s]*\S(?:\s\S){3,}[^\w\s]*(?!\S)").findall
 EDGES = " .,;:?\"'()[]{}<>#%&*=/\\~`^"
 
 
@@ -131,6 +135,26 @@ def restore(word: str, costs: np.ndarray) -> str:
     return "".join(reversed(letters))
 
 
+def part_words(letters: str, word_costs: dict[str, float]) -> list[str]:
+    """The likeliest words that make up ``letters``, by the costs of known words.
+
+    An unknown word costs more than any known one, and more with each letter.
+    """
+    unknown = max(word_costs.values(), default=0.0)
+    best, begins = [0.0], [0]
+    for end in range(1, len(letters) + 1):
+        ways = ((best[begin] + word_costs.get(letters[begin:end], unknown + math.log(10) * (end - begin)), begin)
+                for begin in range(max(0, end - LONGEST_WORD), end))
+        cost, begin = min(ways)
+        best.append(cost)
+        begins.append(begin)
+    words, end = [], len(letters)
+    while end:
+        words.append(letters[begins[end] : end])
+        end = begins[end]
+    return words[::-1]
+
+
 def marker_names(word: str) -> list[str]:
     """The word itself and its beginnings, which a marker may name."""
     return [word, *(f"{word[:n]}~" for n in PREFIXES if len(word) > n)]
@@ -141,11 +165,16 @@ class Speller:
     """Finds the marker names of texts' words, disguised ones restored."""
 
     costs: np.ndarray
+    word_costs: dict[str, float] = field(default_factory=dict)
     known: dict[str, object] = field(default_factory=dict)
 
     def readings(self, word: str) -> list[str]:
         plain = word.strip(EDGES).rstrip("!|$@+-_")
-        return [plain, restore(plain, self.costs)] if DISGUISED(plain) or " " in plain else [plain]
+        if " " in plain:
+            # With and without doubled letters taken as repeats.
+            whole = [restore(plain, self.costs), "".join(filter(str.isalpha, plain))]
+            return [plain, *whole, *(w for letters in whole for w in part_words(letters, self.word_costs))]
+        return [plain, restore(plain, self.costs)] if DISGUISED(plain) else [plain]
 
     def words(self, text: str | None) -> set[str]:
         """Distinct lower-case words, with runs of single characters as one spaced word each."""
@@ -153,8 +182,10 @@ class Speller:
         return {*lower.split(), *(" ".join(run.split()) for run in SPACED(lower))}
 
 
-def learn_markers(documents: DataFrame, labels: DataFrame, costs: np.ndarray) -> tuple[DataFrame, dict[str, float]]:
-    """A bounded number of labelled texts without copies, and the weights of the markers found in them.
+def learn_markers(documents: DataFrame, labels: DataFrame, costs: np.ndarray) -> tuple[DataFrame, dict[str, float], dict[str, float]]:
+    """A bounded number of labelled texts without copies, the weights of the markers found in them, and word costs.
+
+    Word costs are negative log shares of frequent words and of all words that are markers.
 
     Copies of one text would make its rare words look like markers.  Texts that
     agree in the least of any of some hashes over their three-word runs count once.
@@ -188,20 +219,26 @@ def learn_markers(documents: DataFrame, labels: DataFrame, costs: np.ndarray) ->
     distinct = materialize(distinct)
     n = {r["label"]: r["n"] for r in distinct.groupBy("label").agg(F.count(F.lit(1)).alias("n")).collect()}
     toxic, clean = n.get(1.0, 0) + 0.5, n.get(0.0, 0) + 0.5
-    counts = distinct.mapInArrow(count, "name string, toxic long, clean long").groupBy("name").agg(
-        F.sum("toxic").alias("t"), F.sum("clean").alias("c")).filter(F.col("t") >= LEAST_TEXTS)
+    counts = materialize(distinct.mapInArrow(count, "name string, toxic long, clean long").groupBy("name").agg(
+        F.sum("toxic").alias("t"), F.sum("clean").alias("c")))
     t, c = F.col("t") + 0.5, F.col("c") + 0.5
     weight = F.log(t / toxic) - F.log(c / clean) - ERRORS * F.sqrt(1 / t + 1 / c)
-    found = counts.select("name", weight.alias("weight")).filter(F.col("weight") > LEAST_WEIGHT).toArrow()
-    return distinct, dict(zip(found["name"].to_pylist(), found["weight"].to_pylist()))
+    marked = counts.filter(F.col("t") >= LEAST_TEXTS).select("name", (F.col("t") + F.col("c")).alias("n"), weight.alias("weight"))
+    found = marked.filter(F.col("weight") > LEAST_WEIGHT).toArrow().to_pylist()
+    words = counts.filter(F.col("name").rlike(rf"^\p{{L}}{{1,{LONGEST_WORD}}}$")).select("name", (F.col("t") + F.col("c")).alias("n"))
+    frequent = words.orderBy(F.desc("n"), "name").limit(FREQUENT_WORDS).toArrow().to_pylist()
+    seen = {r["name"]: r["n"] for r in frequent + found if r["name"].isalpha()}
+    total = sum(seen.values())
+    return distinct, {r["name"]: r["weight"] for r in found}, {name: math.log(total / n) for name, n in seen.items()}
 
 
 @dataclass
 class ToxicityModel:
-    """Marker weights and letter costs, and how much a text's marked words say together."""
+    """Marker weights, letter and word costs, and how much a text's marked words say together."""
 
     markers: dict[str, float]
     costs: np.ndarray
+    word_costs: dict[str, float]
     intercept: float = 0.0
     coefficients: tuple[float, ...] = (0.0, 0.0, 0.0)
 
@@ -230,13 +267,13 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
     Without labels of both kinds every score is the share of toxic labels, 0.5 if there are none.
     """
     costs = letter_costs(count_letters(documents))
-    rows, markers = learn_markers(documents, labels, costs)
-    model = ToxicityModel(markers, costs)
+    rows, markers, word_costs = learn_markers(documents, labels, costs)
+    model = ToxicityModel(markers, costs, word_costs)
     shipped = documents.sparkSession.sparkContext.broadcast(model)
 
     @F.arrow_udf("array<double>")
     def evidence(texts: pa.Array) -> pa.Array:
-        speller = Speller(shipped.value.costs)
+        speller = Speller(shipped.value.costs, shipped.value.word_costs)
         return pa.array([shipped.value.evidence(t.as_py(), speller) for t in texts], pa.list_(pa.float64()))
 
     measured = materialize(rows.select("label", evidence("text").alias("evidence")))
@@ -254,7 +291,7 @@ def with_toxicity(documents: DataFrame, model: ToxicityModel, score_col: str) ->
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shipped.value
-        speller = Speller(model.costs)
+        speller = Speller(model.costs, model.word_costs)
         for batch in slices(batches):
             scores = pa.array([model.score(t.as_py(), speller) for t in batch.column("text")], pa.float64())
             yield pa.RecordBatch.from_arrays([*batch.columns, scores], [*columns, score_col])

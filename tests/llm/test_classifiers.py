@@ -54,6 +54,22 @@ def test_disguised_insults_are_found(spark, documents, rows):
     assert len(wrong) <= 0.03 * sum(held(i) for i, *_ in rows)
 
 
+def test_spaced_insults_are_found_beside_punctuation_and_short_words(spark, documents, rows):
+    """The insults and the texts around them are made up."""
+    toxic = ["g o b d a w.", '"g o b d a w"', "a g o b d a w", "g o b d a w i", "u p l 0 n k e r!", "(p l o n k e r),"]
+    clean = ["a m e l o n.", "s t o n e"]
+    around = rows[1][1]
+    added = [(1000 + i, f"{around} {phrase} {around}", "s") for i, phrase in enumerate(toxic + clean)]
+    kept = toxicity.drop_toxic(documents(rows + added), labels(spark, rows)).filter("doc_id >= 1000").collect()
+    assert sorted(r["doc_id"] - 1000 for r in kept) == [len(toxic), len(toxic) + 1]
+
+
+def test_letters_are_parted_into_known_words():
+    costs = {"a": 2.0, "al": 7.0, "loser": 8.0, "rape": 8.0, "grape": 8.0, "you": 3.0}
+    assert [toxicity.part_words(w, costs) for w in ["aloser", "grape", "youxyz", ""]] == [["a", "loser"], ["grape"], ["you", "xyz"], []]
+    assert toxicity.SPACED("so s c u m. and") == ["s c u m."]
+
+
 @pytest.mark.parametrize("keep", [quality.keep_good, toxicity.drop_toxic])
 def test_without_texts_or_labels(spark, documents, keep, words):
     none = labels(spark, [])
