@@ -32,10 +32,11 @@ from refundline.sources.tables import read_table
 RANKS = "byte_bpe_50k.tiktoken"
 # Memory for encoded pieces that a Python worker keeps for later texts, in bytes,
 # and what one of them takes beside three times its length.
-REMEMBERED_BYTES = 96 << 20
+REMEMBERED_BYTES = 48 << 20
 PIECE_BYTES = 200
-# Bytes of new pieces that are encoded together.
-TOGETHER = 1 << 20
+# Bytes of texts that are split at once, and of new pieces that are encoded together.
+TEXT_BYTES = 1 << 20
+TOGETHER = 1 << 18
 # Stands for "no token" and "no join"; greater than any rank.
 NONE = 1 << 31
 
@@ -210,7 +211,7 @@ def encode_texts(rows: DataFrame, ranks_file: bytes, text_col: str = "text", ids
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = shared_vocabulary(shipped.value)
-        for batch in slices(batches):
+        for batch in slices(batches, TEXT_BYTES):
             found = vocabulary.encode(t or "" for t in batch.column(text_col).to_pylist())
             ends = np.cumsum([0, *(len(f) // 4 for f in found)], dtype=np.int32)
             ids = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(found), np.int32)))
