@@ -33,8 +33,12 @@ from refundline.sources.tables import read_table
 
 MARK = "▁"
 VOCABULARY = "piece_bpe_32k.model"
-# Words whose encodings a Python worker remembers, and pairs of pieces it has compared.
-REMEMBERED = 250_000
+# Memory, in bytes, for the words that a Python worker remembers, and as much again for steps and pairs of pieces.
+REMEMBERED_BYTES = 64 << 20
+# About what one word, one step and one pair take.
+WORD_BYTES, STEP_BYTES, PAIR_BYTES = 250, 400, 250
+# Bytes of texts that are split into words at once.
+TEXT_BYTES = 1 << 20
 # What an unknown character costs in a unigram model, below its worst piece.
 UNKNOWN_PENALTY = 10.0
 
@@ -68,6 +72,15 @@ class PieceModel:
         self.known: dict[str, tuple[int, ...]] = {}
         self.steps: dict[str, tuple[str, list]] = {}
         self.apart: dict[tuple[str, str], bool] = {}
+        self.held = 0
+
+    def make_room(self, size: int) -> None:
+        """Count ``size`` more bytes for steps and pairs; forget all of them when they take too much."""
+        self.held += size
+        if self.held > REMEMBERED_BYTES:
+            self.steps.clear()
+            self.apart.clear()
+            self.held = size
 
     def merged(self, text: str) -> list[str]:
         """Pieces left after joining the best-scored neighbours, leftmost first, as long as any can join."""
@@ -82,8 +95,7 @@ class PieceModel:
     def stay_apart(self, left: str, right: str) -> bool:
         pair = (left, right)
         if (found := self.apart.get(pair)) is None:
-            if len(self.apart) > 2 * REMEMBERED:
-                self.apart.clear()
+            self.make_room(PAIR_BYTES)
             found = self.apart[pair] = self.merged(left + right) == [left, right]
         return found
 
@@ -95,8 +107,7 @@ class PieceModel:
 
     def step(self, read: str) -> tuple[str, list]:
         """The longest end of ``read`` that begins a piece, and the pieces that end there, longest first."""
-        if len(self.steps) > REMEMBERED:
-            self.steps.clear()
+        self.make_room(STEP_BYTES)
         tail = read
         while tail not in self.beginnings:
             tail = tail[1:]
@@ -141,7 +152,7 @@ class PieceModel:
         """The texts' words; their ids are in ``known`` until the next call."""
         split = [self.words(" " + t.replace(MARK, " ")) if t else [] for t in texts]
         new = set(chain.from_iterable(split)) - self.known.keys()
-        if len(self.known) + len(new) > REMEMBERED:
+        if (len(self.known) + len(new)) * WORD_BYTES > REMEMBERED_BYTES:
             self.known = {w: self.known[w] for w in set(chain.from_iterable(split)) - new}
         marked = sorted(w.replace(" ", MARK) for w in new)
         self.known.update((w.replace(MARK, " "), ids) for w, ids in self.encode_sorted(marked))
@@ -149,7 +160,8 @@ class PieceModel:
 
     def decode(self, ids: pa.ListArray) -> pa.StringArray:
         """The text of each list of ids; malformed byte runs give replacement characters."""
-        joined = pc.binary_join(pa.ListArray.from_arrays(ids.offsets, self.plain.take(ids.values)), "")
+        ends = np.append(0, np.cumsum(pc.fill_null(pc.list_value_length(ids), 0))).astype(np.int32)
+        joined = pc.binary_join(pa.ListArray.from_arrays(pa.array(ends), self.plain.take(ids.flatten())), "")
         # Lists with a byte of a longer character have a NULL piece and are put together from bytes.
         texts = joined.to_pylist()
         for i in np.flatnonzero(joined.is_null()):
@@ -177,7 +189,7 @@ def encode_texts(rows: DataFrame, model: bytes, text_col: str = "text", ids_col:
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = shared_model(shipped.value)
-        for batch in slices(batches):
+        for batch in slices(batches, TEXT_BYTES):
             texts = batch.column(text_col).to_pylist()
             split = coder.encode(t or "" for t in texts)
             found = [list(chain.from_iterable(map(coder.known.__getitem__, words))) for words in split]
