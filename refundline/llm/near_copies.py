@@ -16,8 +16,10 @@ hash.  The join skips work in two ways:
   many, the next round lists their differences from the leader, rarest first,
   and most of these belong to a single text.
 
-Rounds go on until no list is left, so no link between groups is missed, and
-no list is ever expanded into pairs.
+At first each text is compared with its strongest leader only.  The links found so
+join most texts; lists whose texts are all joined by then can't change a group, and
+only the others are followed further.  Rounds go on until no list is left, so no link
+between groups is missed, and no list is ever expanded into pairs.
 """
 
 from __future__ import annotations
@@ -31,7 +33,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from refundline.llm.text import n_words, slices
-from refundline.operators.lineage import materialize
+from refundline.operators.lineage import discard, materialize
 from refundline.sources.tables import read_table
 
 SHINGLE_WORDS, SIMILAR_PERCENT = 5, 80
@@ -156,25 +158,37 @@ def index_lists(listed: DataFrame) -> DataFrame:
     Such a list has two different members, one of them open; if it is for links
     across, between open members and others, it has both.  Adds to key and member
     the list's number of rows (company), its least member (low) and a signature,
-    equal for lists of the same members.
+    equal for lists of the same members.  Lists are summed up before they are
+    shuffled and joined back, so that a very long one is spread over tasks.
     """
-    same_key = Window.partitionBy("key")
-    return materialize(listed.select(
-        "*", F.count(F.lit(1)).over(same_key).alias("company"), F.min("member").over(same_key).alias("low"),
-        F.max("member").over(same_key).alias("high"), F.max("open").over(same_key).alias("any_open"),
-        F.min("open").over(same_key).alias("all_open"), F.bit_xor(F.xxhash64("member")).over(same_key).alias("signature"),
-    ).filter("low < high AND any_open AND NOT (across AND all_open)").select("key", "member", "company", "low", "signature"))
+    lists = listed.groupBy(F.col("key").alias("list")).agg(
+        F.count(F.lit(1)).alias("company"), F.min("member").alias("low"), F.max("member").alias("high"), F.max("open").alias("any_open"),
+        F.min("open").alias("all_open"), F.max("across").alias("across"), F.bit_xor(F.xxhash64("member")).alias("signature"))
+    lists = lists.filter("low < high AND any_open AND NOT (across AND all_open)").select("list", "company", "low", "signature")
+    return materialize(listed.select("key", "member").join(lists, F.col("key") == F.col("list")).drop("list"))
 
 
-def by_leader(lists: DataFrame) -> DataFrame:
+def unjoined(lists: DataFrame, joined: DataFrame) -> DataFrame:
+    """The lists whose members lie in two or more of the groups (node, root) found so far."""
+    rooted = lists.join(joined, F.col("member") == F.col("node"), "left").withColumn("root", F.coalesce("root", "member"))
+    apart = rooted.groupBy(F.col("key").alias("list")).agg(F.min("root").alias("least"), F.max("root").alias("greatest"))
+    return materialize(lists.join(apart.filter("least < greatest").select("list"), F.col("key") == F.col("list"), "left_semi"))
+
+
+def by_leader(lists: DataFrame, strongest: bool = False) -> DataFrame:
     """Groups (group, leader, member, size): members of all lists that have the same leader.
 
     The leader of a list is its member with the most company over all its lists.
+    With ``strongest``, each member comes with one of its leaders only, that with the most company.
     """
     company = lists.groupBy("member").agg(F.sum("company").alias("total"))
-    leader = F.max(F.struct("total", "member")).over(Window.partitionBy("key"))
-    led = lists.select("key", "member").join(company, "member").select("member", leader["member"].alias("leader"))
-    pairs = led.filter("member <> leader").distinct()
+    known = lists.select("key", "member").join(company, "member")
+    leaders = known.groupBy(F.col("key").alias("list")).agg(F.max(F.struct("total", "member")).alias("led_by"))
+    led = lists.select("key", "member").join(leaders, F.col("key") == F.col("list")).filter("member <> led_by.member")
+    if strongest:
+        pairs = led.groupBy("member").agg(F.max("led_by").alias("led_by")).select("member", F.col("led_by.member").alias("leader"))
+    else:
+        pairs = led.select("member", F.col("led_by.member").alias("leader")).distinct()
     sizes = pairs.groupBy("leader").agg(F.count(F.lit(1)).alias("size"))
     return pairs.join(sizes, "leader").select(F.col("leader").alias("group"), "leader", "member", "size")
 
@@ -186,13 +200,13 @@ def by_list(lists: DataFrame) -> DataFrame:
     return short.distinct().union(by_leader(lists.filter(F.col("company") > SMALL_GROUP)))
 
 
-def compare(groups: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
+def compare(groups: DataFrame, texts: DataFrame, words: int, percent: int, differences: bool = True) -> DataFrame:
     """Compare members with their leaders: group, member, leader, linked, n_shingles and differing.
 
     In a small group, members that aren't linked to the leader are compared with
     the others too; links found so come as further rows, and nothing is left to
     do.  Members of larger groups come with all n-grams in which they differ from
-    the leader.
+    the leader, if ``differences`` are wanted.
     """
     parts = F.ceil(F.col("size") / MEMBERS_PER_TASK).cast("int")
     leaders = groups.select("group", "leader", "size").distinct().select(
@@ -219,7 +233,7 @@ def compare(groups: DataFrame, texts: DataFrame, words: int, percent: int) -> Da
                     continue
                 linked, differing = distance(own, first)
                 small = size <= SMALL_GROUP
-                out.append((group, member, leader, linked, len(own), [] if small else differing.view(np.int64)))
+                out.append((group, member, leader, linked, len(own), differing.view(np.int64) if differences and not small else []))
                 if small:
                     for other, was_linked, grams in earlier:
                         if not (linked and was_linked) and distance(own, grams)[0]:
@@ -284,7 +298,9 @@ def connect(links: DataFrame) -> DataFrame:
         large = materialize(large)
         least = large.groupBy("a").agg(F.min("b").alias("m"))
         moved = large.join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).filter("a <> b")
-        edges = materialize(moved.union(least.select("a", F.col("m").alias("b"))).distinct())
+        next_edges = materialize(moved.union(least.select("a", F.col("m").alias("b"))).distinct())
+        discard(large, edges)
+        edges = next_edges
         now = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if now == before:
             return edges.select(F.col("a").alias("node"), F.col("b").alias("root"))
@@ -302,23 +318,25 @@ def with_first(documents: DataFrame, words: int, percent: int) -> DataFrame:
         F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key")).alias("first")))
     one_each = indexed.join(sets.select(F.col("first.row_key").alias("row_key")), "row_key", "left_semi")
     listed = one_each.select(F.explode("keys").alias("key"), F.col("set_id").alias("member"), F.lit(True).alias("open"), F.lit(False).alias("across"))
-    groups_left = materialize(by_leader(index_lists(listed)))
-    needed = groups_left.select(F.explode(F.array("member", "leader")).alias("set_id")).distinct().join(sets, "set_id").select(
+    lists = index_lists(listed)
+    needed = lists.select(F.col("member").alias("set_id")).distinct().join(sets, "set_id").select(
         "set_id", F.col("first.row_key").alias("row_key"))
     one_text = documents.select("text", row_key().alias("row_key")).join(needed, "row_key")
     texts = materialize(one_text.groupBy("set_id").agg(F.min("text").alias("text")))
-    found = []
+    links_of = lambda compared: compared.filter("linked").select(F.col("member").alias("a"), F.col("leader").alias("b"))
+    joined = connect(links_of(compare(by_leader(lists, strongest=True), texts, words, percent, differences=False)))
+    links, left = joined.select(F.col("node").alias("a"), F.col("root").alias("b")), unjoined(lists, joined)
+    groups_left, more = materialize(by_leader(left)), False
     while not groups_left.isEmpty():
         compared = materialize(compare(groups_left, texts, words, percent))
-        found.append(compared.filter("linked").select(F.col("member").alias("a"), F.col("leader").alias("b")))
-        groups_left = materialize(by_list(index_lists(list_differences(compared, percent))))
-    groups = sets.withColumn("root", F.col("set_id"))
-    if found:
-        links = found[0]
-        for more in found[1:]:
-            links = links.union(more)
-        groups = sets.join(connect(links), F.col("set_id") == F.col("node"), "left").select(
-            "set_id", "first", F.coalesce("root", "set_id").alias("root"))
+        links, more = links.union(links_of(compared)), True
+        differing = index_lists(list_differences(compared, percent))
+        discard(lists, left, groups_left)
+        lists, left = differing, unjoined(differing, joined)
+        groups_left = materialize(by_list(left))
+    discard(lists, left, groups_left, texts)
+    groups = sets.join(connect(links) if more else joined, F.col("set_id") == F.col("node"), "left").select(
+        "set_id", "first", F.coalesce("root", "set_id").alias("root"))
     least = groups.groupBy("root").agg(F.min("first").alias("first"))
     named = groups.select("set_id", "root").join(least, "root").select("set_id", "first")
     return indexed.select("doc_id", "row_key", "n_shingles", "set_id").join(named, "set_id", "left").drop("set_id")
