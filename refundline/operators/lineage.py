@@ -13,6 +13,7 @@ recomputation from the sources.
 
 from __future__ import annotations
 
+import os
 import uuid
 
 from pyspark.sql import DataFrame
@@ -21,6 +22,8 @@ from refundline.session import child_dir
 
 # Folder below the checkpoint folder that holds materialized tables.
 MATERIALIZED = "materialized"
+# Folders that this process has written and not yet deleted.
+_written: set[str] = set()
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -33,4 +36,20 @@ def materialize(df: DataFrame) -> DataFrame:
     spark = df.sparkSession
     path = child_dir(spark, MATERIALIZED, uuid.uuid4().hex)
     df.write.parquet(path)
+    _written.add(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def discard(*frames: DataFrame) -> None:
+    """Delete the written copies behind ``frames``, which ``materialize`` returned in this process.
+
+    Call it once nothing reads them any more, results not yet computed included.
+    """
+    for df in frames:
+        for folder in {os.path.dirname(file) for file in df.inputFiles()}:
+            made = next((path for path in _written if folder.endswith(path.split(":", 1)[-1])), None)
+            if made:
+                context = df.sparkSession.sparkContext
+                path = context._jvm.org.apache.hadoop.fs.Path(made)
+                path.getFileSystem(context._jsc.hadoopConfiguration()).delete(path, True)
+                _written.remove(made)
