@@ -26,6 +26,8 @@ from __future__ import annotations
 
 from bisect import bisect_right
 from collections.abc import Iterator
+from functools import lru_cache
+from math import exp, sqrt
 
 import numpy as np
 import pyarrow as pa
@@ -37,7 +39,7 @@ from refundline.operators.lineage import discard, materialize
 from refundline.sources.tables import read_table
 
 SHINGLE_WORDS, SIMILAR_PERCENT = 5, 80
-# Blocks that two similar sets share at least, so that up to two empty ones can be left out.
+# Blocks that two similar sets share at least; see ``Blocks.shared``.
 SHARED_BLOCKS = 3
 # Members of a leader that one task compares, and up to how many are also compared with each other.
 MEMBERS_PER_TASK, SMALL_GROUP = 2_000, 50
@@ -90,7 +92,7 @@ def shingle_sets(texts: list[str | None], words: int) -> list[np.ndarray]:
 
 
 class Blocks:
-    """Cuts sets into blocks so that any two similar sets share ``SHARED_BLOCKS`` blocks of one level.
+    """Cuts sets into blocks so that any two similar sets share ``shared`` blocks of one level.
 
     A level serves sets of two neighbouring size classes, which are just wide
     enough that similar sets lie in one class or in neighbouring ones.
@@ -98,6 +100,7 @@ class Blocks:
 
     def __init__(self, percent: int):
         self.percent, self.bounds = percent, [1]
+        self.shared = lru_cache(maxsize=None)(self.shared)
 
     def bound(self, level: int) -> int:
         """The least size of a level's own class."""
@@ -106,22 +109,39 @@ class Blocks:
             self.bounds.append(max(last + 1, (last - 1) * 100 // self.percent + 1))
         return self.bounds[level]
 
+    def differences(self, level: int) -> int:
+        """In how many n-grams similar sets of a level differ at most."""
+        return 2 * (self.bound(level + 1) - 1) * (100 - self.percent) // (100 + self.percent)
+
+    def shared(self, level: int) -> int:
+        """How many blocks similar sets of a level share at least.
+
+        A set with fewer empty blocks than that needn't list them, since it shares
+        a filled one with every similar set.  Many unrelated sets have the same
+        empty blocks, so there are as many shared blocks as leave this to few sets.
+        """
+        least, differences = self.bound(max(level - 1, 0)), self.differences(level)
+        for shared in range(SHARED_BLOCKS, differences // 2 + 1):
+            empty = (differences + shared) * exp(-least / (differences + shared))
+            if shared > empty + 2 * sqrt(empty):
+                return shared
+        return max(SHARED_BLOCKS, differences // 2)
+
     def keys(self, grams: np.ndarray) -> np.ndarray:
         while self.bounds[-1] <= len(grams):
             self.bound(len(self.bounds))
         own = bisect_right(self.bounds, len(grams)) - 1
         found = []
         for level in (own, own + 1):
-            largest = self.bound(level + 1) - 1
-            differences = 2 * largest * (100 - self.percent) // (100 + self.percent)
-            if not differences:
+            if not self.differences(level):
                 continue  # Similar sets of this size are equal.
-            blocks = differences + SHARED_BLOCKS
+            shared = self.shared(level)
+            blocks = self.differences(level) + shared
             block = ((grams >> np.uint64(32)) * np.uint64(blocks)) >> np.uint64(32)
             first = np.flatnonzero(np.concatenate(([True], block[1:] != block[:-1])))
             salt = np.array([level], np.uint64) * _ODD[270]
             found.append(_mix(np.add.reduceat(_mix(grams), first) + block[first] * _ODD[271] + salt))
-            if blocks - len(first) >= SHARED_BLOCKS:
+            if blocks - len(first) >= shared:
                 empty = np.setdiff1d(np.arange(blocks, dtype=np.uint64), block[first])
                 found.append(_mix(empty * _ODD[271] + salt))
         return np.concatenate(found) if found else np.zeros(0, np.uint64)
@@ -175,16 +195,23 @@ def unjoined(lists: DataFrame, joined: DataFrame) -> DataFrame:
     return materialize(lists.join(apart.filter("least < greatest").select("list"), F.col("key") == F.col("list"), "left_semi"))
 
 
-def by_leader(lists: DataFrame, strongest: bool = False) -> DataFrame:
+def by_leader(lists: DataFrame, strongest: bool = False, outside: bool = False) -> DataFrame:
     """Groups (group, leader, member, size): members of all lists that have the same leader.
 
     The leader of a list is its member with the most company over all its lists.
     With ``strongest``, each member comes with one of its leaders only, that with the most company.
+    With ``outside``, a list takes the strongest leader that any of its members has in other lists;
+    then the many lists of a large group have few leaders.
     """
     company = lists.groupBy("member").agg(F.sum("company").alias("total"))
     known = lists.select("key", "member").join(company, "member")
     leaders = known.groupBy(F.col("key").alias("list")).agg(F.max(F.struct("total", "member")).alias("led_by"))
-    led = lists.select("key", "member").join(leaders, F.col("key") == F.col("list")).filter("member <> led_by.member")
+    led = lists.select("key", "member").join(leaders, F.col("key") == F.col("list"))
+    if outside:
+        best = led.groupBy("member").agg(F.max("led_by").alias("led_by"))
+        leaders = lists.join(best, "member").groupBy(F.col("key").alias("list")).agg(F.max("led_by").alias("led_by"))
+        led = lists.select("key", "member").join(leaders, F.col("key") == F.col("list"))
+    led = led.filter("member <> led_by.member")
     if strongest:
         pairs = led.groupBy("member").agg(F.max("led_by").alias("led_by")).select("member", F.col("led_by.member").alias("leader"))
     else:
@@ -326,7 +353,7 @@ def with_first(documents: DataFrame, words: int, percent: int) -> DataFrame:
     links_of = lambda compared: compared.filter("linked").select(F.col("member").alias("a"), F.col("leader").alias("b"))
     joined = connect(links_of(compare(by_leader(lists, strongest=True), texts, words, percent, differences=False)))
     links, left = joined.select(F.col("node").alias("a"), F.col("root").alias("b")), unjoined(lists, joined)
-    groups_left, more = materialize(by_leader(left)), False
+    groups_left, more = materialize(by_leader(left, outside=True)), False
     while not groups_left.isEmpty():
         compared = materialize(compare(groups_left, texts, words, percent))
         links, more = links.union(links_of(compared)), True
