@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from refundline.plans import (
     bank, claim_intake, claim_state, fixed_width_intake, messages, notices, partners, payments, prices, receipts,
-    responses,
+    refunds, responses,
 )
 
 JOBS = {
@@ -90,4 +90,9 @@ JOBS = {
     # Negotiated prices
     "price_file_status": prices.price_file_status,
     "load_price_list": prices.load_price_list,
+    # Refund amounts
+    "price_claims": refunds.price_claims,
+    "reconcile_refunds": refunds.reconcile_refunds,
+    "refund_cycle_times": refunds.refund_cycle_times,
+    "settle_credits": refunds.settle_credits,
 }

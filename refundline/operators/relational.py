@@ -125,46 +125,3 @@ def union_all(frames: Sequence[DataFrame]) -> DataFrame:
     for f in frames[1:]:
         out = out.unionByName(f, allowMissingColumns=True)
     return out
-
-
-def forward_fill_segmented(
-    df: DataFrame,
-    value_col: str,
-    partition: Sequence[str],
-    order_keys: Sequence[Column],
-    out_col: str,
-    segments: Sequence[Column],
-) -> DataFrame:
-    """Forward fill that scales past one task per partition.
-
-    ``order_keys`` are ascending sort keys (encode NULL placement as flags);
-    ``segments`` are coarser, order-preserving prefixes of those keys.  The
-    fill runs as a window inside each (partition, segment); the value carried
-    into a segment comes from a running ``last`` over the small per-segment
-    table.  A partition holding a large share of the rows is thus split over
-    many tasks while the result equals a single ordered scan.
-    """
-    from pyspark.sql import Window
-
-    seg_cols = [f"_seg{i}" for i in range(len(segments))]
-    key_cols = [f"_ord{i}" for i in range(len(order_keys))]
-    staged = df.select("*", *[s.alias(n) for s, n in zip(segments, seg_cols)],
-                       *[k.alias(n) for k, n in zip(order_keys, key_cols)])
-    group = [*partition, *seg_cols]
-    seg_last = (
-        staged.filter(F.col(value_col).isNotNull())
-        .groupBy(*group)
-        .agg(F.max_by(F.col(value_col), F.struct(*key_cols)).alias("_seg_last"))
-    )
-    seg_last = seg_last.select(*[F.col(c).alias(f"_l{i}") for i, c in enumerate(group)], "_seg_last")
-    segs = staged.select(*group).distinct()
-    segs = segs.join(seg_last, [segs[c].eqNullSafe(F.col(f"_l{i}")) for i, c in enumerate(group)], "left")
-    segs = segs.drop(*[f"_l{i}" for i in range(len(group))])
-    carry_w = Window.partitionBy(*partition).orderBy(*seg_cols).rowsBetween(Window.unboundedPreceding, -1)
-    segs = segs.select(*group, F.last("_seg_last", ignorenulls=True).over(carry_w).alias("_carry"))
-    inner_w = Window.partitionBy(*group).orderBy(*key_cols).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    segs = segs.select(*[F.col(c).alias(f"_g{i}") for i, c in enumerate(group)], "_carry")
-    cond = [staged[c].eqNullSafe(F.col(f"_g{i}")) for i, c in enumerate(group)]
-    filled = staged.join(segs, cond, "left").drop(*[f"_g{i}" for i in range(len(group))])
-    filled = filled.withColumn(out_col, F.coalesce(F.last(F.col(value_col), ignorenulls=True).over(inner_w), F.col("_carry")))
-    return filled.drop("_carry", *seg_cols, *key_cols)

@@ -128,36 +128,62 @@ def number_within(
     return out.drop("_offset", *seg_cols, *key_cols)
 
 
-def running_sums(
+# How each kind of running value sums up the rows of one range, carries on over ranges, and joins both.
+_TOTALS = {
+    "sum": lambda value, order: F.sum(value),
+    "min": lambda value, order: F.min(value),
+    "last": lambda value, order: F.max_by(value, F.when(F.col(value).isNotNull(), order)),
+}
+_RUNNING = {"sum": F.sum, "min": F.min, "last": lambda value: F.last(value, ignorenulls=True)}
+_JOINED = {
+    "sum": lambda before, inside: F.coalesce(before, F.lit(0)) + F.coalesce(inside, F.lit(0)),
+    "min": lambda before, inside: F.least(before, inside),
+    "last": lambda before, inside: F.coalesce(inside, before),
+}
+
+
+def running_values(
     df: DataFrame,
     order_cols: Sequence[str],
-    sums: dict[str, str],
+    values: dict[str, tuple[str, str]],
     group_cols: Sequence[str] = (),
 ) -> DataFrame:
-    """Add inclusive running sums in ``order_cols`` order, within each group or over all rows.
-
-    ``sums`` maps each new column to the numeric column it adds up (NULL
-    counts as 0).  Rows are range-partitioned by group and order and written
-    once with their partition number, so a group of any size is summed by many
-    tasks: a window inside each (group, partition) gives the local sums, and
-    the totals of earlier partitions are added from a table that has at most
-    one row per group and partition.  Rows equal in every order column may
-    take each other's sums; NULL groups and keys sort first and keep their rows.
+    """Add running values in ``order_cols`` order, within each group or over all rows.
+
+    ``values`` maps each new column to a kind and the column it runs over:
+    ``sum`` (NULL counts as 0), ``min``, or ``last``, the nearest value that is
+    not NULL.  The row itself is included.  Rows are range-partitioned by group
+    and order and written once with their partition number, so a group of any
+    size is worked on by many tasks: a window inside each (group, partition)
+    gives the local values, and what earlier partitions carry over comes from a
+    table that has at most one row per group and partition.  Rows equal in every
+    order column may take each other's values; NULL groups and keys sort first
+    and keep their rows.
     """
     spread = df.withColumn("_spread", F.monotonically_increasing_id())
     ranged = spread.repartitionByRange(*[F.col(c) for c in (*group_cols, *order_cols)], "_spread").drop("_spread")
     ranged = materialize(ranged.withColumn("_range", F.spark_partition_id()))
-    cells = [*group_cols, "_range"]
-    totals = ranged.groupBy(*cells).agg(*[F.sum(v).alias(f"_total_{k}") for k, v in sums.items()])
+    cells, order = [*group_cols, "_range"], F.struct(*order_cols)
+    totals = ranged.groupBy(*cells).agg(*[_TOTALS[kind](v, order).alias(f"_total_{k}") for k, (kind, v) in values.items()])
     earlier = Window.partitionBy(*group_cols).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     before = totals.select(
         *[F.col(c).alias(f"_cell{i}") for i, c in enumerate(cells)],
-        *[F.coalesce(F.sum(f"_total_{k}").over(earlier), F.lit(0)).alias(f"_before_{k}") for k in sums],
+        *[_RUNNING[kind](f"_total_{k}").over(earlier).alias(f"_before_{k}") for k, (kind, _) in values.items()],
     )
     same = [F.col(c).eqNullSafe(F.col(f"_cell{i}")) for i, c in enumerate(cells)]
     inside = Window.partitionBy(*cells).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     joined = ranged.join(before, same, "left")
     return joined.select(
         *df.columns,
-        *[(F.col(f"_before_{k}") + F.coalesce(F.sum(v).over(inside), F.lit(0))).alias(k) for k, v in sums.items()],
+        *[_JOINED[kind](F.col(f"_before_{k}"), _RUNNING[kind](v).over(inside)).alias(k) for k, (kind, v) in values.items()],
     )
+
+
+def running_sums(
+    df: DataFrame,
+    order_cols: Sequence[str],
+    sums: dict[str, str],
+    group_cols: Sequence[str] = (),
+) -> DataFrame:
+    """``running_values`` for sums only: ``sums`` maps each new column to the numeric column it adds up."""
+    return running_values(df, order_cols, {k: ("sum", v) for k, v in sums.items()}, group_cols)

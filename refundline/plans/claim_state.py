@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from refundline import codes
 from refundline.functions import claim_number, map_code, text_as_number
-from refundline.operators.relational import bounded_broadcast, forward_fill_segmented
+from refundline.operators.relational import bounded_broadcast
+from refundline.operators.sequence import running_values
 from refundline.sources.tables import Tables
 
 CLAIM_KEY = ("received_dt", "received_id")
@@ -129,15 +130,14 @@ def fill_process_dates(claim: DataFrame, location: str = codes.LOC_RESEND) -> Da
     """Process dates of claims at ``location``, filled forward within each partner file order.
 
     File order is provider NPI as text (NULL last), then claim number, then
-    received date.  Segments of the fill are the provider ID and a claim-number
-    prefix (source, year and day), which preserve that order.
+    received date.
     """
     claims = one_per_claim(claim.filter(F.col("claim_loctn_cd") == location))
     npi = F.col("srvc_npi_num").cast("string")
-    claims = claims.withColumn("_mfr", text_as_number("mfr_id"))
-    order = [npi.isNull(), npi, F.col("internal_claim_num"), F.col("received_dt")]
-    segments = [npi.isNull(), npi, F.substring("internal_claim_num", 1, 7)]
-    filled = forward_fill_segmented(claims, "mrn_process_dt", ["_mfr", "drug_id"], order, "process_dt", segments)
+    claims = claims.select(*CLAIM_KEY, "drug_id", "internal_claim_num", "mrn_process_dt",
+                           text_as_number("mfr_id").alias("_mfr"), npi.isNull().alias("_no_npi"), npi.alias("_npi"))
+    order = ["_no_npi", "_npi", "internal_claim_num", "received_dt"]
+    filled = running_values(claims, order, {"process_dt": ("last", "mrn_process_dt")}, ["_mfr", "drug_id"])
     return filled.select(*CLAIM_KEY, "process_dt")
 
 

@@ -23,8 +23,8 @@ from refundline.context import RunContext, default_run
 from refundline.contracts import HEARTBEAT_CONTRACT
 from refundline.functions import json_array_of, json_object, map_code
 from refundline.operators.lineage import materialize
-from refundline.operators.relational import bounded_broadcast, forward_fill_segmented
-from refundline.operators.sequence import number_within
+from refundline.operators.relational import bounded_broadcast
+from refundline.operators.sequence import running_values
 from refundline.plans.claim_state import CLAIM_KEY, one_per_claim, partner_refs
 from refundline.plans.notice_rows import (
     FILE_COLUMNS, KIND_ERROR, KIND_HEARTBEAT, KIND_NEW, KIND_RESEND, NOTICE_COLUMNS, PARTNER,
@@ -164,21 +164,17 @@ class NoticeInputs:
         return heartbeats_of(self.missing(), self.run)
 
 
-def file_order_keys():
-    """Order inside a partner file and the order-preserving segments used to split it."""
-    prv = F.col("SRVC_PRVDR_ID")
-    keys = [prv.isNull(), prv, F.col("ICN"), F.col("RECEIVED_DT"), F.col("TRANSACTION_CD"), F.col("_kind")]
-    segments = [prv.isNull(), prv, F.substring(F.col("ICN"), 1, 7)]
-    return keys, segments
+def in_file_order(rows: DataFrame, **values: tuple[str, str]) -> DataFrame:
+    """Number rows inside each partner file (file_seq) and add further running values in the same order."""
+    order = ["_no_provider", "SRVC_PRVDR_ID", "ICN", "RECEIVED_DT", "TRANSACTION_CD", "_kind"]
+    keyed = rows.withColumns({"_no_provider": F.col("SRVC_PRVDR_ID").isNull(), "_one": F.lit(1)})
+    arranged = running_values(keyed, order, {"file_seq": ("sum", "_one"), **values}, list(PARTNER))
+    return arranged.withColumn("file_seq", F.col("file_seq").cast("int")).drop("_no_provider", "_one")
 
 
 def arrange_files(rows: DataFrame) -> DataFrame:
     """Number rows inside each partner file and fill missing process dates from the previous row."""
-    keys, segments = file_order_keys()
-    numbered = materialize(number_within(materialize(rows), list(PARTNER), keys, segments, "file_seq"))
-    keys, segments = file_order_keys()
-    numbered = numbered.withColumn("file_seq", F.col("file_seq").cast("int"))
-    filled = forward_fill_segmented(numbered, "PROCESS_DT", list(PARTNER), keys, "_filled_dt", segments)
+    filled = in_file_order(rows, _filled_dt=("last", "PROCESS_DT"))
     return filled.withColumn("PROCESS_DT", F.col("_filled_dt")).drop("_filled_dt")
 
 

@@ -20,14 +20,13 @@ from refundline.contracts import RECEIPT_REQUIRED
 from refundline.functions import json_array_of, map_code
 from refundline.operators.lineage import materialize
 from refundline.operators.quality import missing_columns
-from refundline.operators.sequence import number_within
 from refundline.operators.relational import bounded_broadcast
 from refundline.plans.claim_state import CLAIM_KEY, partner_refs
 from refundline.plans.notice_rows import (
     FILE_COLUMNS, KIND_RECEIPT, NOTICE_COLUMNS, PARTNER, claim_side, default_mapping, payment_result_mapping, response_mapping,
     to_notice_rows,
 )
-from refundline.plans.notices import file_order_keys, latest_response_rows
+from refundline.plans.notices import in_file_order, latest_response_rows
 from refundline.plans.partners import RECEIPT_KIND, file_names, partner_of_path
 from refundline.sinks.writers import (
     empty_manifest, write_named_partner_files, write_partner_files, write_quarantine, written_file_manifest,
@@ -71,10 +70,7 @@ def receipt_rows(candidates: DataFrame, run: RunContext) -> DataFrame:
     m.update({k: F.when(paid, v) for k, v in payment_result_mapping().items()})
     rows = to_notice_rows(complete.withColumn("_msg", map_code("claim_loctn_cd", codes.RECEIPT_MESSAGES)), m, KIND_RECEIPT,
                           keep=("_msg", "claim_loctn_cd"))
-    keys, segments = file_order_keys()
-    numbered = number_within(materialize(rows), list(PARTNER), keys, segments, "file_seq")
-    numbered = numbered.withColumn("file_seq", F.col("file_seq").cast("int"))
-    return numbered.withColumnRenamed("_msg", "next_msg_cd")
+    return in_file_order(rows).withColumnRenamed("_msg", "next_msg_cd")
 
 
 def history_rows(receipts: DataFrame, run: RunContext, message_locations=codes.MESSAGE_LOCATIONS) -> DataFrame:

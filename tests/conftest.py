@@ -11,7 +11,7 @@ from refundline.session import build_session
 
 TABLES = (
     "claim_feed", "claim_text", "payment_feedback", "price_list", "claim_message", "claim",
-    "claim_pricing", "claim_response", "response_error", "bank_detail", "file_manifest", "drug_product",
+    "claim_pricing", "claim_response", "response_error", "bank_detail", "file_manifest", "drug_product", "wholesale_price", "provider_view",
 )
 
 

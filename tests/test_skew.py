@@ -6,8 +6,8 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from refundline.operators.relational import forward_fill, forward_fill_segmented
-from refundline.operators.sequence import number_within
+from refundline.operators.relational import forward_fill
+from refundline.operators.sequence import number_within, running_values
 
 
 def skewed_rows(n=6000, seed=7):
@@ -42,11 +42,15 @@ def test_hot_partner_numbered_by_many_tasks(uncoalesced):
 
 def test_hot_partner_forward_fill_matches_one_pass(uncoalesced):
     spark = uncoalesced
-    df = spark.createDataFrame(skewed_rows(), "partner string, k int, v int").repartition(8)
-    segmented = forward_fill_segmented(df, "v", ["partner"], [F.col("k")], "filled", [F.floor(F.col("k") / 250)])
+    df = spark.createDataFrame(skewed_rows(), "partner string, k int, v int").repartition(8).withColumn("one", F.lit(1))
+    segmented = running_values(df, ["k"], {"filled": ("last", "v"), "pos": ("sum", "one"), "low": ("min", "v")}, ["partner"])
     single = forward_fill(df, "v", ["partner"], [F.col("k")], "filled")
     got = sorted((r.partner, r.k, r.filled) for r in segmented.collect())
     want = sorted((r.partner, r.k, r.filled) for r in single.collect())
     assert got == want
     hot_tasks = segmented.filter("partner = 'hot'").select(F.spark_partition_id().alias("t")).distinct().count()
     assert hot_tasks > 1
+    hot = sorted((r for r in segmented.collect() if r.partner == "hot"), key=lambda r: r.k)
+    assert [r.pos for r in hot] == list(range(1, len(hot) + 1))
+    seen = [r.v if r.v is not None else 10**9 for r in hot]
+    assert [r.low for r in hot] == [m if (m := min(seen[: i + 1])) < 10**9 else None for i in range(len(hot))]
