@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from refundline.plans import (
     bank, claim_intake, claim_state, fixed_width_intake, messages, notices, partners, payments, prices, receipts,
-    refunds, responses,
+    reference_data, refunds, responses, triage,
 )
 
 JOBS = {
@@ -47,6 +47,7 @@ JOBS = {
     "latest_unsent_error": responses.latest_unsent_error,
     "repeated_responses": responses.repeated_responses,
     "orphan_responses": responses.orphan_responses,
+    "load_response_errors": responses.load_response_errors,
     # Bank extract
     "changed_since_last_export": bank.changed_since_last_export,
     "bank_extract_incremental": bank.bank_extract_incremental,
@@ -87,10 +88,18 @@ JOBS = {
     "consume_claim_messages": messages.consume_claim_messages,
     "claim_message_dead_letters": messages.claim_message_dead_letters,
     "latest_message_by_id": messages.latest_message_by_id,
+    "reconcile_claim_queue": messages.reconcile_claim_queue,
     # Negotiated prices
     "price_file_status": prices.price_file_status,
     "load_price_list": prices.load_price_list,
+    # Reference data
+    "refresh_drug_prices": reference_data.refresh_drug_prices,
+    "mirror_providers": reference_data.mirror_providers,
+    "recover_provider_npis": reference_data.recover_provider_npis,
+    # Newly ingested claims
+    "triage_new_claims": triage.triage_new_claims,
     # Refund amounts
+    "true_up_refunds": refunds.true_up_refunds,
     "price_claims": refunds.price_claims,
     "reconcile_refunds": refunds.reconcile_refunds,
     "refund_cycle_times": refunds.refund_cycle_times,

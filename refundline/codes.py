@@ -35,6 +35,16 @@ MESSAGE_LOCATIONS = {
     "310": "052",
 }
 
+# Triage message code -> location of a newly ingested claim.
+TRIAGE_LOCATIONS = {
+    "001": "001",
+    "002": "101",
+    "003": "101",
+    "004": "101",
+    "005": "001",
+    "006": "101",
+}
+
 # Notice transactions that need a manufacturer response.
 NEEDS_RESPONSE = ("001", "002")
 

@@ -240,9 +240,12 @@ def contract_report(run_rows: DataFrame) -> DataFrame:
 
 
 def resolution_messages_of(new_and_resend: DataFrame, needs_response: Sequence[str] = codes.NEEDS_RESPONSE) -> DataFrame:
-    """One queue message per claim and transaction that needs no manufacturer response."""
+    """One queue message per claim and transaction that needs no manufacturer response.
+
+    Rows without a transaction code have no key to drop repeats by and get none.
+    """
     txn = F.col("TRANSACTION_CD")
-    rows = new_and_resend.filter(~F.coalesce(txn.isin(list(needs_response)), F.lit(False)))
+    rows = new_and_resend.filter(~txn.isin(list(needs_response)))
     body = json_object(
         F.lit(-1).alias("mra_received_id"),
         F.lit(None).cast("date").alias("mra_received_dt"),
@@ -436,5 +439,6 @@ def run_daily_notices(spark: SparkSession, tables_dir: str, out_root: str, run:
     notice_history(routed, run).write.parquet(os.path.join(out_root, "location_history"))
     first_notice_dates(inputs.claim, run_rows, run).write.parquet(os.path.join(out_root, "first_notice_dates"))
     errors_marked_sent(inputs.errors, run_rows).write.parquet(os.path.join(out_root, "response_errors"))
-    resolution_messages_of(inputs.new().unionByName(inputs.resend())).write.parquet(os.path.join(out_root, "outbox"))
+    resolved = written(run_rows).filter(F.col("_kind").isin(KIND_NEW, KIND_RESEND) & (F.col("next_msg_cd") == codes.MSG_NO_RESPONSE))
+    resolution_messages_of(resolved).write.parquet(os.path.join(out_root, "outbox"))
     return spark.read.parquet(os.path.join(out_root, "manifest"))

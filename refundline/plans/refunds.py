@@ -10,8 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from refundline import codes
+from refundline.context import RunContext
 from refundline.functions import text_as_number
 from refundline.operators.asof import latest_value, valid_value
+from refundline.operators.mutations import update_by_key
 from refundline.operators.sequence import running_values
 from refundline.plans.claim_state import CLAIM_KEY, one_per_claim
 from refundline.plans.prices import newest_good_file
@@ -116,8 +119,36 @@ def settled(claim: DataFrame, pricing: DataFrame) -> DataFrame:
         (before - applied + F.greatest("_credit", F.lit(0))).cast(AMOUNT).alias("credit_bal"))
 
 
+PREVIOUS = {"prev_ndc_cd": "ndc_cd", "prev_rfnd_amt": "paid_amt", "prev_rfnd_pymt_dt": "pymt_stus_dt",
+            "prev_quantity_dispensed": "quantity_dispensed", "prev_rfnd_calc_mthd_cd": "mra_rfnd_calc_mthd_cd"}
+
+
+def refunds_to_true_up(claim: DataFrame, pricing: DataFrame, responses: DataFrame, wholesale: DataFrame, negotiated: DataFrame) -> DataFrame:
+    """Paid claims whose refund would differ at today's prices, with the earlier payment beside it."""
+    columns = [*CLAIM_KEY, "internal_claim_num", "ndc_cd", "srvc_dt", "quantity_dispensed"]
+    paid = claim_pricing_rows(claim.select(*columns), pricing, ["paid_amt", "pymt_stus_dt"]).filter("paid_amt IS NOT NULL")
+    priced = with_refund(paid, wholesale, negotiated).withColumn("difference_amt", (F.col("sdra_amt") - F.col("paid_amt")).cast(AMOUNT))
+    changed = with_latest_response(priced.filter("difference_amt <> 0"), responses, "mra_rfnd_calc_mthd_cd")
+    return changed.select(*CLAIM_KEY, "internal_claim_num", "wac_amt", "mfp_amt", "sdra_amt", "difference_amt",
+                          *[F.col(c).alias(name) for name, c in PREVIOUS.items()])
+
+
+def apply_true_up(claim: DataFrame, pricing: DataFrame, changed: DataFrame, run: RunContext) -> tuple[DataFrame, DataFrame]:
+    """The next claim and pricing tables: changed claims are to be sent again, with their new and previous values."""
+    moves = changed.select(*CLAIM_KEY, F.lit(codes.LOC_RESEND).alias("claim_loctn_cd"))
+    audit = {"update_user_id": run.user_col(), "update_ts": run.local_ts_col()}
+    values = changed.select(*CLAIM_KEY, "wac_amt", "mfp_amt", F.col("sdra_amt").cast("decimal(11,2)").alias("sdra_amt"), *PREVIOUS)
+    return update_by_key(claim, moves, CLAIM_KEY, audit), update_by_key(pricing, values, CLAIM_KEY)
+
+
 # ------------------------------------------------- registered (spark, dir) jobs
 
+def true_up_refunds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Paid refunds that price corrections have changed."""
+    t = Tables(spark, tables_dir)
+    return refunds_to_true_up(t.claim, t.claim_pricing, t.claim_response, t.wholesale_price, newest_good_file(t.price_list))
+
+
 def price_claims(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every claim's unit prices in force on its service date, and its refund."""
     t = Tables(spark, tables_dir)

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from refundline.context import RunContext, default_run
 from refundline.operators.relational import latest_by
 from refundline.sources.tables import Tables
 
@@ -83,8 +84,24 @@ def orphans(responses: DataFrame, claim: DataFrame) -> DataFrame:
     return lonely.select(*RESPONSE_ID, *RESPONSE_CLAIM_KEY, "internal_claim_num").dropDuplicates(list(RESPONSE_ID))
 
 
+def new_response_errors(responses: DataFrame, errors: DataFrame, run: RunContext) -> DataFrame:
+    """Error codes reported in responses that ``errors`` doesn't hold yet, one row each, ready to be added to it."""
+    reported = responses.select(
+        "internal_claim_num", *RESPONSE_CLAIM_KEY, "claim_file_metadata_id",
+        F.explode(F.array(*[F.col(f"mra_error_cd_{i}") for i in range(1, 11)])).alias("mra_error_cd"),
+    ).filter(F.trim("mra_error_cd") != "").distinct()
+    return reported.join(errors.select(*reported.columns), reported.columns, "left_anti").select(
+        "*", F.lit(False).alias("mrn_sent"), run.local_ts_col().alias("insert_ts"))
+
+
 # ------------------------------------------------- registered (spark, dir) jobs
 
+def load_response_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Error codes of manufacturer responses that aren't recorded yet."""
+    t = Tables(spark, tables_dir)
+    return new_response_errors(t.claim_response, t.response_error, default_run())
+
+
 def latest_response(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each claim's latest manufacturer response and its number of responses."""
     return latest_response_of(Tables(spark, tables_dir).claim_response)
