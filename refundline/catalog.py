@@ -6,7 +6,7 @@ Every entry is a function ``(spark, tables_dir) -> DataFrame``.
 from __future__ import annotations
 
 from refundline.plans import (
-    bank, claim_intake, claim_state, fixed_width_intake, messages, notices, partners, payments, prices, receipts,
+    bank, claim_intake, claim_state, fixed_width_intake, intake_day, messages, notices, partners, payments, prices, receipts,
     reference_data, refunds, responses, triage,
 )
 
@@ -97,6 +97,7 @@ JOBS = {
     "mirror_providers": reference_data.mirror_providers,
     "recover_provider_npis": reference_data.recover_provider_npis,
     # Newly ingested claims
+    "run_intake_day": intake_day.run_intake_day,
     "triage_new_claims": triage.triage_new_claims,
     # Refund amounts
     "true_up_refunds": refunds.true_up_refunds,

@@ -10,7 +10,7 @@ still read by many tasks.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,6 +31,14 @@ def feedback_file_pattern(prefix: str = FEEDBACK_PREFIX) -> str:
     return rf"^{prefix}_([A-Za-z0-9]+)_PaymentFeedback_([0-9]{{8}})_([0-9]{{6}})\.csv$"
 
 
+FEEDBACK_FIELDS = ("payee_id", "failure_reason", "payment_type", "account_number", "routing_number", "hold_date", "release_date")
+PRICE_FIELDS = (
+    "ipay_year", "drug_id", "drug_name", "active_ingredient", "ndc_9", "ndc_cd", "xref_ndc_11", "mfp_eff_dt", "mfp_end_dt",
+    "mfp_per_30", "mfp_per_unit", "mfp_per_pkg", "asof_dt", "type_of_update", "remarks",
+)
+# Stands for empty text while a line is parsed, which would make it NULL.
+EMPTY_TEXT = "\x01"
+
 # Negotiated price file stamp: the yyyyMMdd_HHmmss part of the name.
 PRICE_FILE_STAMP = r"([0-9]{8})_([0-9]{6})"
 
@@ -69,12 +77,16 @@ def gate_file_names(files: DataFrame, name_col: str, pattern: str) -> DataFrame:
 
 
 def read_claim_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """Parquet claim files with the schema from their footers, plus file name and row position."""
+    """Parquet claim files with the schema from their footers, plus file name and row position.
+
+    Files whose rows carry their own ``file_row_num`` keep it.
+    """
     df = spark.read.parquet(*([paths] if isinstance(paths, str) else paths))
+    position = "file_row_num" if "file_row_num" in df.columns else "_metadata.row_index"
     return df.select(
         F.col("_metadata.file_name").alias("src_file_name"),
-        F.col("_metadata.row_index").alias("file_row_num"),
-        *[F.col(c) for c in df.columns],
+        F.col(position).alias("file_row_num"),
+        *[F.col(c) for c in df.columns if c != "file_row_num"],
     )
 
 
@@ -115,18 +127,23 @@ def read_text_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     return number_text_lines(spark.read.format("text").load(paths))
 
 
-def read_csv_feed(spark: SparkSession, paths: str | list[str], names: list[str]) -> DataFrame:
-    """A CSV feed with a header row; every column read as text and renamed by position."""
+def read_csv_feed(spark: SparkSession, paths: str | list[str], names: Sequence[str], sep: str = ",") -> DataFrame:
+    """A CSV feed with a header row: file name, line number and every column as text, named by position.
+
+    Text comes as it stands in the file, blanks and leading zeros included.  An
+    empty field is NULL and an empty pair of quotes is empty text.  Quotes inside a
+    quoted field are doubled; a field can't hold a line end.
+    """
     schema = T.StructType([T.StructField(n, T.StringType()) for n in names])
-    df = spark.read.schema(schema).option("header", True).csv(paths)
-    return df.select(F.col("_metadata.file_name").alias("file_name"), *names)
+    fields = F.from_csv("line", schema.simpleString()[7:-1].replace(":", " "), {"sep": sep, "escape": '"', "emptyValue": EMPTY_TEXT})
+    rows = read_text_lines(spark, paths).filter("line_num > 1").withColumn("_fields", fields)
+    text = lambda c: F.when(c == EMPTY_TEXT, "").otherwise(c)
+    return rows.select("file_name", "line_num", *[text(F.col(f"_fields.{n}")).alias(n) for n in names])
 
 
-def read_psv_feed(spark: SparkSession, paths: str | list[str], names: list[str]) -> DataFrame:
-    """A pipe-separated feed with a header row; every field is text, empty is NULL."""
-    schema = T.StructType([T.StructField(n, T.StringType()) for n in names])
-    df = spark.read.schema(schema).option("header", True).option("sep", "|").csv(paths)
-    return df.select(F.col("_metadata.file_name").alias("file_name"), *names)
+def read_psv_feed(spark: SparkSession, paths: str | list[str], names: Sequence[str]) -> DataFrame:
+    """A pipe-separated feed with a header row, read like a CSV feed."""
+    return read_csv_feed(spark, paths, names, "|")
 
 
 def discover_files(spark: SparkSession, root: str, glob: str = "*") -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from refundline.contracts import NOTICE_CONTRACT
 from refundline.plans import notices
+from refundline.sinks.versions import Versions
 
 from tests.conftest import data_root
 
@@ -169,4 +170,7 @@ def test_feedback_and_price_loads(spark, odd_dir, scratch):
     want = prices.load_price_list(spark, odd_dir).count()
     assert loaded == (want > 0)
     if loaded:
-        assert spark.read.parquet(os.path.join(price_root, "price_list")).count() == want
+        table = Versions(spark, os.path.join(price_root, "price_list"))
+        assert table.read().count() == want
+        # The same files again are not newer and leave the table as it is.
+        assert not prices.run_price_load(t.price_list, price_root) and table.read().count() == want
