@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from refundline.llm.text import n_words
+from refundline.llm.text import free_name, n_words
 from refundline.operators.lineage import materialize
 from refundline.operators.relational import expand_counts
 from refundline.operators.sequence import running_sums
@@ -107,11 +107,13 @@ def mix_plan(
 
 def mix_documents(documents: DataFrame, **options) -> DataFrame:
     """The mixed corpus: every document as often as the mix takes it, in the documents' own columns."""
-    plan = mix_plan(documents, **options).filter("copies > 0").select(
-        F.col("doc_id").alias("_d"), F.col("source").alias("_s"), F.col("text_hash").alias("_h"), F.col("copies").alias("_copies"))
-    same = F.col("doc_id").eqNullSafe(F.col("_d")) & F.col("source").eqNullSafe(F.col("_s")) & (F.xxhash64("text") == F.col("_h"))
-    taken = documents.join(plan, same)
-    return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(*documents.columns)
+    taken = free_name(documents, "taken")
+    plan = mix_plan(documents.select("doc_id", "source", "text"), **options).filter("copies > 0").select(
+        F.struct("doc_id", "source", "text_hash", "copies").alias(taken))
+    item = F.col(taken)
+    same = F.col("doc_id").eqNullSafe(item["doc_id"]) & F.col("source").eqNullSafe(item["source"]) & (F.xxhash64("text") == item["text_hash"])
+    copies = F.explode(F.sequence(F.lit(1), item["copies"])).alias(taken)
+    return documents.join(plan, same).select(*documents.columns, copies).drop(taken)
 
 
 def mixed_words(spark: SparkSession, tables_dir: str) -> DataFrame:

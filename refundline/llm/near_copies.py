@@ -34,7 +34,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from refundline.llm.text import n_words, slices
+from refundline.llm.text import free_name, n_words, slices
 from refundline.operators.lineage import discard, materialize
 from refundline.sources.tables import read_table
 
@@ -387,10 +387,11 @@ def keep_first_copies(documents: DataFrame, words: int = SHINGLE_WORDS, percent:
     to one, except texts without words that have no doc_id: nothing tells whether
     these are one document.
     """
-    first = with_first(documents, words, percent).filter("first IS NULL OR row_key = first.row_key").select("row_key")
+    key = free_name(documents, "row_key")
+    first = with_first(documents.select("doc_id", "text"), words, percent).filter("first IS NULL OR row_key = first.row_key")
     blank = F.col("doc_id").isNull() & (n_words(F.col("text")) == 0)
-    kept = documents.filter(~blank).withColumn("_key", row_key()).join(first, F.col("_key") == F.col("row_key"), "left_semi")
-    return kept.dropDuplicates(["_key"]).drop("_key").union(documents.filter(blank))
+    kept = documents.filter(~blank).withColumn(key, row_key()).join(first.select(F.col("row_key").alias(key)), key, "left_semi")
+    return kept.dropDuplicates([key]).select(*documents.columns).union(documents.filter(blank))
 
 
 def group_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

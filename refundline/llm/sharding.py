@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from refundline.llm.text import text_bytes
+from refundline.llm.text import free_name, text_bytes
 from refundline.operators.sequence import running_sums
 from refundline.sources.tables import read_table
 
@@ -68,23 +68,25 @@ def row_at(shard: int, slot: int, n: int, shards: int = SHARDS, key: int = SHUFF
 def assign_shards(rows: DataFrame, order_cols: list[str], shards: int = SHARDS, key: int = SHUFFLE_KEY) -> DataFrame:
     """Add ``shard`` (0 to ``shards`` - 1) and ``slot`` (0, 1, ... in each shard) to every row.
 
+    Columns already called so are replaced.
     Shard sizes differ by one row at most.  The result depends on the rows and
     the key only, not on how Spark holds them.  NULL keys sort first; rows equal
     in all of ``order_cols`` may take each other's places, so name every column
     that must stay put.  An empty table stays empty.
     """
-    numbered = running_sums(rows.withColumn("_one", F.lit(1)), order_cols, {"_number": "_one"})
+    one, number, place = (free_name(rows, name) for name in ("one", "number", "place"))
+    numbered = running_sums(rows.withColumn(one, F.lit(1)), order_cols, {number: one})
     n = rows.count()
 
     @F.pandas_udf("long")
     def position(number: pd.Series) -> pd.Series:
         return pd.Series(permute(number.to_numpy() - 1, n, key))
 
-    placed = numbered.withColumn("_position", position("_number"))
+    placed = numbered.withColumn(place, position(number))
     return placed.select(
-        *rows.columns,
-        (F.col("_position") % shards).cast("int").alias("shard"),
-        F.floor(F.col("_position") / shards).cast("long").alias("slot"),
+        *[c for c in rows.columns if c.lower() not in ("shard", "slot")],
+        (F.col(place) % shards).cast("int").alias("shard"),
+        F.floor(F.col(place) / shards).cast("long").alias("slot"),
     )
 
 

@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from refundline.llm.labels import held_out, training_rows
-from refundline.llm.text import slices
+from refundline.llm.text import free_name, slices
 from refundline.operators.lineage import materialize
 from refundline.sources.tables import read_table
 
@@ -54,9 +54,10 @@ REMEMBERED = 200_000
 FREQUENT_WORDS, LONGEST_WORD = 50_000, 24
 TOXIC_SCORE = 0.5
 
-DISGUISED = re.compile(r"[^\W\d_][\d@$!|+*._-]+[^\W\d_]|^[\d@$!|]+[^\W\d_]{2}|([^\W\d_])\1\1").search
+# A word with a letter and a sign or digit, or with a letter three times.
+DISGUISED = re.compile(r"^(?=.*[^\W\d_]).*[\d@$!|+*._-]|([^\W\d_])\1\1").search
 # Quotes, brackets and the like may come before the first character, and punctuation after the last.
-SPACED = re.compile(r"(?<!\S)[^\w\s]*\S(?:\s\S){3,}[^\w\s]*(?!\S)").findall
+SPACED = re.compile(r"(?<!\S)[^\w\s]*\S(?:\s{1,2}\S){3,}[^\w\s]*(?!\S)").findall
 EDGES = " .,;:?\"'()[]{}<>#%&*=/\\~`^"
 
 
@@ -169,12 +170,16 @@ class Speller:
     known: dict[str, object] = field(default_factory=dict)
 
     def readings(self, word: str) -> list[str]:
-        plain = word.strip(EDGES).rstrip("!|$@+-_")
+        plain = word.strip(EDGES).rstrip("!|+-_")
         if " " in plain:
             # With and without doubled letters taken as repeats.
             whole = [restore(plain, self.costs), "".join(filter(str.isalpha, plain))]
             return [plain, *whole, *(w for letters in whole for w in part_words(letters, self.word_costs))]
-        return [plain, restore(plain, self.costs)] if DISGUISED(plain) else [plain]
+        if not DISGUISED(plain):
+            return [plain]
+        # Also sign by sign, since two equal signs may be a doubled letter.
+        signs = "".join(STANDS_FOR.get(c, c)[0] for c in plain if c not in SEPARATORS)
+        return [plain, restore(plain, self.costs), signs]
 
     def words(self, text: str | None) -> set[str]:
         """Distinct lower-case words, with runs of single characters as one spaced word each."""
@@ -311,5 +316,6 @@ def score_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def drop_toxic(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents whose toxicity score stays below ``TOXIC_SCORE``, in their own columns."""
-    scored = with_toxicity(documents, fit_toxicity(documents, labels), "_toxicity")
-    return scored.filter(F.col("_toxicity") < TOXIC_SCORE).drop("_toxicity")
+    score = free_name(documents, "toxicity")
+    scored = with_toxicity(documents, fit_toxicity(documents.select("doc_id", "text"), labels), score)
+    return scored.filter(F.col(score) < TOXIC_SCORE).drop(score)

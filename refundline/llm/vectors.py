@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -17,15 +18,18 @@ def usable_vectors(vectors: DataFrame, zero_too: bool) -> tuple[DataFrame, int]:
     """Rows (id, vector) that can be compared, and the vectors' length.
 
     Vectors that are NULL or hold NULL or non-finite components are left out, as
-    are those of another length than most, and zero vectors unless ``zero_too``.
+    are those of another length than most, with a warning, and zero vectors unless ``zero_too``.
     """
     finite = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf")))
     rows = vectors.select(F.col("vec_id").alias("id"), F.col("embedding").cast("array<double>").alias("vector"))
     rows = rows.filter(F.col("vector").isNotNull() & (F.size("vector") > 0) & finite)
     if not zero_too:
         rows = rows.filter(F.exists("vector", lambda x: x != 0))
-    usual = rows.groupBy(F.size("vector").alias("length")).count().orderBy(F.desc("count"), "length").first()
-    length = usual["length"] if usual else 1
+    lengths = rows.groupBy(F.size("vector").alias("length")).count()
+    usual = lengths.agg(F.max_by("length", F.struct("count", -F.col("length"))).alias("length"), F.sum("count") - F.max("count")).first()
+    length = usual["length"] or 1
+    if usual[1]:
+        warnings.warn(f"{usual[1]} vectors are left out, since they have another length than {length}")
     return rows.filter(F.size("vector") == length), length
 
 

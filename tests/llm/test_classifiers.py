@@ -87,3 +87,7 @@ def test_likeliest_letters_are_restored():
             counts[tuple(classes[i : i + 4])] += 1
     costs = toxicity.letter_costs(counts.ravel())
     assert [toxicity.restore(w, costs) for w in ["c1own", "1dle", "$t0n3", "s t o n e", "cl-o-wwwn"]] == ["clown", "idle", "stone", "stone", "clown"]
+    speller = toxicity.Speller(costs)
+    # Made-up disguises at a word's end, and letters two spaces apart.
+    assert "stone" in speller.readings("ston3") and "cross" in speller.readings("cro$$.") and speller.readings("2024") == ["2024"]
+    assert "s t o n e" in speller.words("the  s  t  o  n  e")

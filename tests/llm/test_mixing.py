@@ -1,6 +1,6 @@
 import math
 
-from refundline.llm import mixing
+from refundline.llm import mixing, near_copies, toxicity
 
 
 def levels(sizes, weights, budget, repeats):
@@ -44,3 +44,14 @@ def test_reruns_agree_and_rows_repeat(documents, words):
 def test_nothing_to_mix(documents):
     assert mixing.mix_plan(documents([])).count() == 0
     assert [r["copies"] for r in mixing.mix_plan(documents([(1, None, None)])).collect()] == [0]
+
+
+def test_columns_called_like_helpers_stay(spark):
+    names = ["doc_id", "source", "text", "taken", "copies", "_copies", "row_key", "_key", "toxicity", "_h"]
+    rows = spark.createDataFrame([(i, "a", f"some words {i}", *["clash"] * 7) for i in range(20)], names)
+    mixed = mixing.mix_documents(rows)
+    assert mixed.columns == names and {r.taken for r in mixed.collect()} == {"clash"}
+    kept = near_copies.keep_first_copies(rows)
+    assert kept.columns == names and kept.count() == 20
+    labels = spark.createDataFrame([(i, i % 2) for i in range(20)], "doc_id long, toxic int")
+    assert toxicity.drop_toxic(rows, labels).columns == names

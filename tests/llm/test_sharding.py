@@ -29,3 +29,10 @@ def test_null_and_repeated_rows_each_get_a_place(spark):
     placed = sharding.assign_shards(rows, ["doc_id"], shards=2).collect()
     assert len({(r["shard"], r["slot"]) for r in placed}) == 5
     assert sharding.assign_shards(rows.limit(0), ["doc_id"]).count() == 0
+
+
+def test_columns_called_like_the_result(spark):
+    rows = spark.createDataFrame([(i, "a", "b", "c", "d") for i in range(9)], "id long, shard string, slot string, number string, place string")
+    found = sharding.assign_shards(rows, ["id"], shards=4)
+    assert found.columns == ["id", "number", "place", "shard", "slot"]
+    assert sorted((r.shard, r.slot) for r in found.collect()) == sorted((i % 4, i // 4) for i in range(9))
