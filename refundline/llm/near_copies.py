@@ -172,14 +172,26 @@ def index_texts(documents: DataFrame, words: int, percent: int) -> DataFrame:
         index, f"doc_id {id_type}, row_key long, n_shingles long, set_id long, keys array<long>")
 
 
+def block_lists(listed: DataFrame) -> DataFrame:
+    """Index lists by block (key, member) that have two different members, with their number of rows (company).
+
+    Most blocks belong to one text only.  Little is kept of them, and lists are
+    summed up before they are shuffled and joined back, so that a very long one
+    is spread over tasks.
+    """
+    lists = listed.groupBy(F.col("key").alias("list")).agg(
+        F.count(F.lit(1)).alias("company"), F.min("member").alias("low"), F.max("member").alias("high"))
+    lists = lists.filter("low < high").select("list", "company")
+    return materialize(listed.join(lists, F.col("key") == F.col("list")).drop("list"))
+
+
 def index_lists(listed: DataFrame) -> DataFrame:
     """Index lists that may hold new links, from rows (key, member, open, across).
 
     Such a list has two different members, one of them open; if it is for links
     across, between open members and others, it has both.  Adds to key and member
     the list's number of rows (company), its least member (low) and a signature,
-    equal for lists of the same members.  Lists are summed up before they are
-    shuffled and joined back, so that a very long one is spread over tasks.
+    equal for lists of the same members.
     """
     lists = listed.groupBy(F.col("key").alias("list")).agg(
         F.count(F.lit(1)).alias("company"), F.min("member").alias("low"), F.max("member").alias("high"), F.max("open").alias("any_open"),
@@ -344,8 +356,7 @@ def with_first(documents: DataFrame, words: int, percent: int) -> DataFrame:
     sets = materialize(indexed.filter("n_shingles > 0").groupBy("set_id").agg(
         F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key")).alias("first")))
     one_each = indexed.join(sets.select(F.col("first.row_key").alias("row_key")), "row_key", "left_semi")
-    listed = one_each.select(F.explode("keys").alias("key"), F.col("set_id").alias("member"), F.lit(True).alias("open"), F.lit(False).alias("across"))
-    lists = index_lists(listed)
+    lists = block_lists(one_each.select(F.explode("keys").alias("key"), F.col("set_id").alias("member")))
     needed = lists.select(F.col("member").alias("set_id")).distinct().join(sets, "set_id").select(
         "set_id", F.col("first.row_key").alias("row_key"))
     one_text = documents.select("text", row_key().alias("row_key")).join(needed, "row_key")
