@@ -10,9 +10,8 @@ from pyspark.sql import functions as F
 from refundline import codes
 from refundline.operators.lineage import materialize
 from refundline.plans.claim_intake import (
-    OUTCOME_ACCEPTED, accepted_error_codes, next_sequence_value, normalize, outcome_counts, quarantined_rows, tag_rows,
+    DEFAULT_START_ID, OUTCOME_ACCEPTED, accepted_error_codes, next_sequence_value, normalize, outcome_counts, quarantined_rows, tag_rows,
 )
-from refundline.plans.claim_intake import DEFAULT_START_ID
 from refundline.plans.claim_state import CLAIM_KEY
 from refundline.plans.messages import outbox
 from refundline.plans.prices import newest_good_file
@@ -64,5 +63,5 @@ def store_intake_day(feed: DataFrame, drug_product: DataFrame, wholesale: DataFr
 def run_intake_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Accepted claims of the day's files with drug, manufacturer and refund amount."""
     t = Tables(spark, tables_dir)
-    claims = typed_claims(tag_rows(t.claim_feed), t.drug_product, t.wholesale_price, newest_good_file(t.price_list))
+    claims = typed_claims(materialize(tag_rows(t.claim_feed)), t.drug_product, t.wholesale_price, newest_good_file(t.price_list))
     return claims.select(*CLAIM_KEY, "internal_claim_num", "srvc_dt", "ndc_cd", "quantity_dispensed", "drug_id", "mfr_id", *PRICING, "claim_loctn_cd")
