@@ -416,7 +416,7 @@ def run_daily_notices(spark: SparkSession, tables_dir: str, out_root: str, run:
     * ``claim_location`` and ``location_history``: routed claims and one history row per move;
     * ``first_notice_dates``: claims with their first notice date, set once;
     * ``response_errors``: response errors with reported ones marked sent;
-    * ``outbox``: resolution messages for claims that need no response.
+    * ``outbox``: resolution messages for claims that need no response, as ``streaming.outbox`` sends them.
 
     Every output is derived from the same written copy of the run rows, so
     files, manifest and state changes agree.
@@ -440,5 +440,6 @@ def run_daily_notices(spark: SparkSession, tables_dir: str, out_root: str, run:
     first_notice_dates(inputs.claim, run_rows, run).write.parquet(os.path.join(out_root, "first_notice_dates"))
     errors_marked_sent(inputs.errors, run_rows).write.parquet(os.path.join(out_root, "response_errors"))
     resolved = written(run_rows).filter(F.col("_kind").isin(KIND_NEW, KIND_RESEND) & (F.col("next_msg_cd") == codes.MSG_NO_RESPONSE))
-    resolution_messages_of(resolved).write.parquet(os.path.join(out_root, "outbox"))
+    queued = resolution_messages_of(resolved).withColumn("queued_ts", F.lit(run.instant))
+    queued.write.parquet(os.path.join(out_root, "outbox"))
     return spark.read.parquet(os.path.join(out_root, "manifest"))

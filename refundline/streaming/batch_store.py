@@ -47,3 +47,15 @@ def all_batches(spark: SparkSession, root: str) -> DataFrame | None:
     if not _exists(spark, root):
         return None
     return spark.read.parquet(root).drop("batch_id")
+
+
+def newest_batch(spark: SparkSession, root: str) -> int | None:
+    """The greatest id of a batch that was written to its end; None when there is none."""
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    top = hadoop.Path(root)
+    files = top.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not files.exists(top):
+        return None
+    folders = (status.getPath() for status in files.listStatus(top))
+    return max((int(f.getName().split("=")[1]) for f in folders
+                if f.getName().startswith("batch_id=") and files.exists(hadoop.Path(f, "_SUCCESS"))), default=None)

@@ -13,7 +13,9 @@ streaming queries share that source, each with its own checkpoint:
   state lives in Spark's checkpointed state store.  Each micro-batch emits
   only the keys it changed (update mode) and upserts them: the rows are
   written under the batch id, and a reader takes, per message_id, the row of
-  the greatest batch id.  The table depends only on the set of deliveries.
+  the greatest batch id.  Once the upserts outnumber the table's rows, they are
+  merged into a new version of it, so reading takes as long as the table has
+  keys, however many batches made it.  The table depends only on the set of deliveries.
 
 For large key counts, run the session with the RocksDB state store provider
 (``spark.sql.streaming.stateStore.providerClass``).
@@ -28,6 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from refundline.plans import messages
+from refundline.sinks.versions import Versions, replace_content
 from refundline.streaming.batch_store import all_batches, write_batch
 
 DELIVERY_SCHEMA = T.StructType([
@@ -47,6 +50,7 @@ class QueuePaths:
         self.messages = os.path.join(state_dir, "messages")
         self.dead_letters = os.path.join(state_dir, "dead_letters")
         self.latest = os.path.join(state_dir, "latest_by_id")
+        self.upserts = os.path.join(state_dir, "latest_upserts")
 
 
 def queue_stream(spark: SparkSession, queue_dir: str, files_per_batch: int = 1) -> DataFrame:
@@ -81,23 +85,48 @@ def latest_updates(stream: DataFrame) -> DataFrame:
     return agg.select("message_id", "_latest.body", "_latest.sent_ts", F.col("deliveries").cast("bigint").alias("deliveries"))
 
 
+def upserts_since(spark: SparkSession, paths: QueuePaths) -> str:
+    """The folder for upserts made since the table's present version was written."""
+    version = Versions(spark, paths.latest).current()
+    return os.path.join(paths.upserts, os.path.basename(version) if version else "first")
+
+
 def upsert_batches(paths: QueuePaths):
     """``foreachBatch`` function upserting the changed keys of one micro-batch."""
     def process(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, paths.latest, batch_id)
+        write_batch(batch, upserts_since(batch.sparkSession, paths), batch_id)
 
     return process
 
 
-def read_latest(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The latest-body table: per message_id, the row of its most recent upsert."""
-    rows = spark.read.parquet(table_dir)
+def read_latest(spark: SparkSession, paths: QueuePaths) -> DataFrame | None:
+    """The latest-body table: per message_id, the row of its most recent upsert; None before the first."""
+    merged = Versions(spark, paths.latest).read()
+    folder = upserts_since(spark, paths)
+    if all_batches(spark, folder) is None:
+        return merged
+    rows = spark.read.parquet(folder)
+    if merged is not None:
+        rows = rows.unionByName(merged.withColumn("batch_id", F.lit(-1)))
     newest = rows.groupBy("message_id").agg(
         F.max_by(F.struct("body", "sent_ts", "deliveries"), F.col("batch_id")).alias("_row")
     )
     return newest.select("message_id", "_row.body", "_row.sent_ts", "_row.deliveries")
 
 
+def compact_latest(spark: SparkSession, paths: QueuePaths) -> bool:
+    """Merge the upserts into a new version of the table if they outnumber its rows; returns whether they did.
+
+    Merging only then keeps the writing in proportion to the upserts.  Readers see
+    the old version until the new one is complete.  Nothing reads older versions and
+    their upserts afterwards; they may be deleted.  Call it while no stream writes.
+    """
+    upserts, merged = all_batches(spark, upserts_since(spark, paths)), Versions(spark, paths.latest).read()
+    if upserts is None or upserts.count() <= (merged.count() if merged is not None else 0):
+        return False
+    return replace_content(read_latest(spark, paths), paths.latest)
+
+
 def _run(stream_writer, checkpoint: str) -> None:
     query = stream_writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
@@ -115,6 +144,7 @@ def run_latest_table(spark: SparkSession, queue_dir: str, state_dir: str, files_
     paths = QueuePaths(state_dir)
     updates = latest_updates(queue_stream(spark, queue_dir, files_per_batch))
     _run(updates.writeStream.outputMode("update").foreachBatch(upsert_batches(paths)), paths.latest_checkpoint)
+    compact_latest(spark, paths)
 
 
 def decoded_messages(spark: SparkSession, state_dir: str) -> DataFrame:
@@ -133,7 +163,5 @@ def dead_letters_so_far(spark: SparkSession, state_dir: str) -> DataFrame:
 
 
 def latest_table(spark: SparkSession, state_dir: str) -> DataFrame:
-    path = QueuePaths(state_dir).latest
-    if all_batches(spark, path) is None:
-        return messages.latest_bodies(spark.createDataFrame([], DELIVERY_SCHEMA))
-    return read_latest(spark, path)
+    table = read_latest(spark, QueuePaths(state_dir))
+    return messages.latest_bodies(spark.createDataFrame([], DELIVERY_SCHEMA)) if table is None else table

@@ -1,10 +1,10 @@
-"""The message sender: groups of ten, and a resend within the window dropped."""
+"""The message sender: groups of ten, resends within the window dropped, refused messages sent again."""
 
 import datetime as dt
 import os
 from collections import Counter
 
-from refundline.streaming.outbox import OUTBOX_SCHEMA, run_sender
+from refundline.streaming.outbox import OUTBOX_SCHEMA, deliver, delivered, run_sender
 
 T0 = dt.datetime(2026, 11, 16, 12, 0, 0)
 
@@ -43,3 +43,36 @@ def test_sender_groups_and_drops_resends(spark, scratch):
     first_batch = sorted(n for g, n in sizes.items() if g.startswith("0-"))
     assert first_batch == [3, 10, 10]
     assert all(sorted(r.entry_id for r in sent if r.group_id == g) == list(range(n)) for g, n in sizes.items())
+
+
+def test_refused_messages_are_sent_again_and_taken_ones_are_not(spark, scratch):
+    outbox, state, queue = (os.path.join(scratch, name) for name in ("outbox", "state", "queue"))
+    os.makedirs(queue)
+
+    def send(group_id, entries, down=()):
+        """A made-up queue: each message taken is a line of a file; one message is refused at first, one group fails."""
+        tried = os.path.join(queue, f"tried-{group_id}")
+        first = not os.path.exists(tried)
+        open(tried, "a").close()
+        if first and group_id == "0-1":
+            raise ConnectionError("made up")
+        refused = {e["entry_id"]: "refused" for e in entries if e["dedup_id"] in down or first and e["dedup_id"] == "id-3"}
+        with open(os.path.join(queue, f"taken-{group_id}"), "a") as taken:
+            taken.writelines(e["dedup_id"] + "\n" for e in entries if e["entry_id"] not in refused)
+        return refused
+
+    def taken():
+        return Counter(line.strip() for f in os.listdir(queue) if f.startswith("taken") for line in open(os.path.join(queue, f)))
+
+    assert deliver(spark, state, send).count() == 0 and delivered(spark, state) is None
+    land(spark, outbox, "a", [(f"id-{i}", "{}", T0) for i in range(25)], 0)
+    run_sender(spark, outbox, state)
+    left = deliver(spark, state, lambda group, entries: send(group, entries, down=("id-7",)), attempts=2).collect()
+    assert [(r.dedup_id, r.error, r.attempts) for r in left] == [("id-7", "refused", 2)]
+    assert taken() == Counter(f"id-{i}" for i in range(25) if i != 7)
+    land(spark, outbox, "b", [("late", "{}", T0)], 1)
+    run_sender(spark, outbox, state)
+    assert deliver(spark, state, send).count() == 0
+    everything = Counter([*(f"id-{i}" for i in range(25)), "late"])
+    assert taken() == everything == Counter(r.dedup_id for r in delivered(spark, state).collect())
+    assert deliver(spark, state, send).count() == 0 and taken() == everything
