@@ -7,6 +7,12 @@ rules as the batch jobs, carrying the state those rules need across batches
 (the next claim id, files already taken, control numbers already seen).
 With the checkpoint and the batch-keyed outputs, stopping and restarting at
 any point gives the same final tables as one batch run over all files.
+
+Fixed-width lines go through two streams.  The first numbers and parses the lines
+of each new file.  The second judges them: Spark's state store keeps the control
+numbers of all lines so far, so its work grows with the new lines and not with
+the history.  For many control numbers, run the session with the RocksDB state
+store provider (``spark.sql.streaming.stateStore.providerClass``).
 """
 
 from __future__ import annotations
@@ -23,12 +29,15 @@ from refundline.contracts import ERROR_CODE_FIELDS, RAW_CLAIM_FIELDS
 from refundline.plans import claim_intake, fixed_width_intake
 from refundline.sources.files import number_text_lines
 from refundline.sources.fixed_width import parse_records
-from refundline.streaming.batch_store import all_batches, earlier_batches, write_batch
+from refundline.streaming.batch_store import all_batches, batch_path, earlier_batches, write_batch
 
 # Columns of the fixed-width inbox stream: one line of text and its file's
 # name (from the ``file_name=<name>`` folder).
 TEXT_FILE_SCHEMA = T.StructType([T.StructField("value", T.StringType()), T.StructField("file_name", T.StringType())])
 
+# What the state of the fixed-width inbox is made from; ``batch_id`` is the micro-batch that parsed the line.
+PARSED_LINE_SCHEMA = "claim_control_no string, malformed boolean, batch_id bigint"
+
 CLAIM_FILE_SCHEMA = T.StructType(
     [T.StructField("file_row_num", T.LongType())]
     + [T.StructField(c, T.StringType()) for c in RAW_CLAIM_FIELDS + ("err_rec_cnt",) + ERROR_CODE_FIELDS]
@@ -46,7 +55,8 @@ class InboxPaths:
         self.quarantine = os.path.join(state_dir, "quarantine")
         self.ledger = os.path.join(state_dir, "ledger")
         self.sequence = os.path.join(state_dir, "sequence")
-        self.seen = os.path.join(state_dir, "seen_control_numbers")
+        self.lines = os.path.join(state_dir, "lines")
+        self.judging = os.path.join(state_dir, "checkpoint-judging")
 
 
 def _claim_batch(spark: SparkSession, paths: InboxPaths, start_id: int, sources: Mapping[str, str]):
@@ -83,10 +93,10 @@ def _archived(reader, archive_dir: str | None):
     return reader.option("cleanSource", "archive").option("sourceArchiveDir", archive_dir)
 
 
-def _run_available(stream: DataFrame, process, checkpoint: str) -> None:
+def _run_available(stream: DataFrame, process, checkpoint: str, output_mode: str = "append") -> None:
     """Run ``process`` over every file available now, then stop; resumes from ``checkpoint``."""
     query = (
-        stream.writeStream.foreachBatch(process)
+        stream.writeStream.outputMode(output_mode).foreachBatch(process)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -138,19 +148,44 @@ def _fixed_width_batch(spark: SparkSession, paths: InboxPaths):
         ledger = earlier_batches(spark, paths.ledger, batch_id)
         if ledger is not None:
             lines = lines.join(ledger.select("file_name"), "file_name", "left_anti")
-        parsed = parse_records(lines).persist()
+        write_batch(parse_records(lines), paths.lines, batch_id)
+        taken = spark.read.parquet(batch_path(paths.lines, batch_id)).select("file_name").distinct()
+        write_batch(taken, paths.ledger, batch_id)
+
+    return process
+
+
+def control_numbers(lines: DataFrame) -> DataFrame:
+    """Streaming aggregation over parsed lines: the first batch (``since``) of each control number.
+
+    Malformed lines and blank numbers don't count.  Each batch of lines also has a row
+    of its own, with its id in ``lines_of``, which tells a reader what the update is about.
+    """
+    number = F.when(~F.col("malformed") & (F.col("claim_control_no") != ""), F.col("claim_control_no"))
+    keys = F.array(
+        F.struct(number.alias("claim_control_no"), F.lit(None).cast("bigint").alias("lines_of")),
+        F.struct(F.lit(None).cast("string").alias("claim_control_no"), F.col("batch_id").alias("lines_of")),
+    )
+    keyed = lines.select("batch_id", F.explode(keys).alias("key")).select("batch_id", "key.*")
+    return keyed.groupBy("claim_control_no", "lines_of").agg(F.min("batch_id").alias("since"))
+
+
+def _judge_lines(spark: SparkSession, paths: InboxPaths):
+    def process(updates: DataFrame, batch_id: int) -> None:
+        updates = updates.persist()
         try:
-            seen = earlier_batches(spark, paths.seen, batch_id)
+            new = [r.lines_of for r in updates.filter("lines_of IS NOT NULL").select("lines_of").collect()]
+            if not new:
+                return
+            seen = updates.filter(F.col("claim_control_no").isNotNull() & (F.col("since") < min(new)))
+            parsed = spark.read.parquet(paths.lines).filter(F.col("batch_id").isin(new)).drop("batch_id")
             tagged = fixed_width_intake.tag_lines(parsed, already_seen=seen).persist()
             write_batch(fixed_width_intake.accepted_lines(tagged), paths.accepted, batch_id)
             rejects = tagged.filter(F.col("outcome") != fixed_width_intake.OUTCOME_ACCEPTED).drop("bad_columns")
             write_batch(rejects, paths.quarantine, batch_id, "csv", header="true")
-            fresh = parsed.filter(~F.col("malformed") & (F.col("claim_control_no") != "")).select("claim_control_no").distinct()
-            write_batch(fresh, paths.seen, batch_id)
-            write_batch(parsed.select("file_name").distinct(), paths.ledger, batch_id)
             tagged.unpersist()
         finally:
-            parsed.unpersist()
+            updates.unpersist()
 
     return process
 
@@ -170,7 +205,7 @@ def fixed_width_inbox_stream(spark: SparkSession, inbox_dir: str, files_per_batc
 
 
 def fixed_width_inbox_batches(spark: SparkSession, state_dir: str):
-    """The ``foreachBatch`` function of the fixed-width inbox."""
+    """The ``foreachBatch`` function that numbers and parses the lines of the fixed-width inbox."""
     return _fixed_width_batch(spark, InboxPaths(state_dir))
 
 
@@ -187,5 +222,9 @@ def run_fixed_width_inbox(spark: SparkSession, inbox_dir: str, state_dir: str, f
                           archive_dir: str | None = None) -> DataFrame:
     """Process every text file now in the fixed-width inbox, resuming from the checkpoint; return accepted lines."""
     stream = fixed_width_inbox_stream(spark, inbox_dir, files_per_batch, archive_dir)
-    _run_available(stream, fixed_width_inbox_batches(spark, state_dir), InboxPaths(state_dir).checkpoint)
+    paths = InboxPaths(state_dir)
+    _run_available(stream, fixed_width_inbox_batches(spark, state_dir), paths.checkpoint)
+    if all_batches(spark, paths.lines) is not None:
+        parsed = spark.readStream.schema(PARSED_LINE_SCHEMA).option("basePath", paths.lines).parquet(paths.lines)
+        _run_available(control_numbers(parsed), _judge_lines(spark, paths), paths.judging, "update")
     return accepted_lines_so_far(spark, state_dir)
