@@ -30,7 +30,7 @@ from refundline.plans.notice_rows import (
     FILE_COLUMNS, KIND_ERROR, KIND_HEARTBEAT, KIND_NEW, KIND_RESEND, NOTICE_COLUMNS, PARTNER,
     claim_side, default_mapping, manufacturers, pricing_rows, public, strict_violation, to_notice_rows,
 )
-from refundline.plans.responses import latest_responses, latest_unsent_errors
+from refundline.plans.responses import latest_responses, latest_unsent_errors, unsent_errors
 from refundline.plans.partners import NOTICE_KIND, file_names, partner_of_path
 from refundline.sinks.writers import (
     partner_folder, write_empty_files, write_named_partner_files, write_partner_files, write_quarantine, written_file_manifest,
@@ -75,7 +75,10 @@ def resend_notices_of(claim: DataFrame, pricing: DataFrame, responses: DataFrame
 
 def error_notices_of(errors: DataFrame, manifest: DataFrame, claim: DataFrame, pricing: DataFrame,
                      drug_product: DataFrame) -> DataFrame:
-    """The newest unsent error per claim number, addressed to the manufacturer of its response file."""
+    """The newest unsent error per claim number, addressed to the manufacturer of its response file.
+
+    Claims and prices are cut down to those with an unsent error before anything sorts or groups them.
+    """
     latest = latest_unsent_errors(errors).select(
         F.col("internal_claim_num").alias("_e_icn"),
         F.col("claim_received_dt").alias("_e_dt"),
@@ -89,6 +92,8 @@ def error_notices_of(errors: DataFrame, manifest: DataFrame, claim: DataFrame, p
     addressed = latest.join(files, "_e_file", "inner")
     mfrs = bounded_broadcast(manufacturers(drug_product).withColumnRenamed("mfr_id", "_m_mfr"))
     addressed = addressed.join(mfrs, "_m_mfr", "left")
+    wanted = unsent_errors(errors).select(F.col("claim_received_dt").alias("received_dt"), F.col("claim_received_id").alias("received_id"))
+    claim, pricing = (rows.join(wanted, ["received_dt", "received_id"], "left_semi").select(*rows.columns) for rows in (claim, pricing))
     claims = one_per_claim(claim).join(pricing_rows(pricing), list(CLAIM_KEY), "left")
     side = addressed.join(
         claims, (F.col("_e_dt") == F.col("received_dt")) & (F.col("_e_id") == F.col("received_id")), "left"

@@ -60,11 +60,15 @@ def unsent_error_order() -> list:
     ]
 
 
+def unsent_errors(errors: DataFrame) -> DataFrame:
+    """Response errors not yet reported back."""
+    return errors.filter(F.col("mrn_sent") == F.lit(False))
+
+
 def latest_unsent_errors(errors: DataFrame) -> DataFrame:
     """Per claim number, its newest response error not yet reported back."""
-    unsent = errors.filter(F.col("mrn_sent") == F.lit(False))
     payload = ["claim_received_dt", "claim_received_id", "claim_file_metadata_id", "mra_error_cd", "insert_ts"]
-    return latest_by(unsent, ["internal_claim_num"], unsent_error_order(), payload, newest=False).select(
+    return latest_by(unsent_errors(errors), ["internal_claim_num"], unsent_error_order(), payload, newest=False).select(
         "internal_claim_num", *payload
     )
 
