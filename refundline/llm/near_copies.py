@@ -181,8 +181,10 @@ def block_lists(listed: DataFrame) -> DataFrame:
     """
     lists = listed.groupBy(F.col("key").alias("list")).agg(
         F.count(F.lit(1)).alias("company"), F.min("member").alias("low"), F.max("member").alias("high"))
-    lists = lists.filter("low < high").select("list", "company")
-    return materialize(listed.join(lists, F.col("key") == F.col("list")).drop("list"))
+    lists = materialize(lists.filter("low < high").select("list", "company"))
+    found = materialize(listed.join(lists, F.col("key") == F.col("list")).drop("list"))
+    discard(lists)
+    return found
 
 
 def index_lists(listed: DataFrame) -> DataFrame:
@@ -352,11 +354,15 @@ def with_first(documents: DataFrame, words: int, percent: int) -> DataFrame:
     ``first`` holds the doc_id and row_key of the document with the least doc_id;
     documents without one come last.  It is NULL for texts without words.
     """
-    indexed = materialize(index_texts(documents, words, percent))
+    keyed = materialize(index_texts(documents, words, percent))
+    indexed = materialize(keyed.drop("keys"))
     sets = materialize(indexed.filter("n_shingles > 0").groupBy("set_id").agg(
         F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key")).alias("first")))
-    one_each = indexed.join(sets.select(F.col("first.row_key").alias("row_key")), "row_key", "left_semi")
+    # The keys are the bulk of the index, so one copy of them is kept at a time.
+    one_each = materialize(keyed.join(sets.select(F.col("first.row_key").alias("row_key")), "row_key", "left_semi").select("set_id", "keys"))
+    discard(keyed)
     lists = block_lists(one_each.select(F.explode("keys").alias("key"), F.col("set_id").alias("member")))
+    discard(one_each)
     needed = lists.select(F.col("member").alias("set_id")).distinct().join(sets, "set_id").select(
         "set_id", F.col("first.row_key").alias("row_key"))
     one_text = documents.select("text", row_key().alias("row_key")).join(needed, "row_key")
@@ -377,7 +383,7 @@ def with_first(documents: DataFrame, words: int, percent: int) -> DataFrame:
         "set_id", "first", F.coalesce("root", "set_id").alias("root"))
     least = groups.groupBy("root").agg(F.min("first").alias("first"))
     named = groups.select("set_id", "root").join(least, "root").select("set_id", "first")
-    return indexed.select("doc_id", "row_key", "n_shingles", "set_id").join(named, "set_id", "left").drop("set_id")
+    return indexed.join(named, "set_id", "left").drop("set_id")
 
 
 def group_texts(documents: DataFrame, words: int = SHINGLE_WORDS, percent: int = SIMILAR_PERCENT) -> DataFrame:
