@@ -2,7 +2,9 @@
 
 The Parquet inbox holds one folder per claim file (``src_file_name=<name>``)
 and the fixed-width inbox one text file per folder (``file_name=<name>``).
-Files are taken oldest first; every micro-batch applies the same intake
+Files are taken oldest first, many small ones or few large ones at a time, so the
+number of micro-batches follows the data and not the number of files.  Of files
+sent under one name the oldest counts.  Every micro-batch applies the same intake
 rules as the batch jobs, carrying the state those rules need across batches
 (the next claim id, files already taken, control numbers already seen).
 With the checkpoint and the batch-keyed outputs, stopping and restarting at
@@ -20,7 +22,7 @@ from __future__ import annotations
 import os
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -31,6 +33,9 @@ from refundline.sources.files import number_text_lines
 from refundline.sources.fixed_width import parse_records
 from refundline.streaming.batch_store import all_batches, batch_path, earlier_batches, write_batch
 
+# Size of the new files that one micro-batch takes, unless their number is given.
+BATCH_BYTES = 1 << 30
+
 # Columns of the fixed-width inbox stream: one line of text and its file's
 # name (from the ``file_name=<name>`` folder).
 TEXT_FILE_SCHEMA = T.StructType([T.StructField("value", T.StringType()), T.StructField("file_name", T.StringType())])
@@ -59,6 +64,15 @@ class InboxPaths:
         self.judging = os.path.join(state_dir, "checkpoint-judging")
 
 
+def first_files(batch: DataFrame, name_col: str) -> DataFrame:
+    """The batch without files whose name an older file of the batch has."""
+    path = F.col("_metadata.file_path")
+    files = batch.select(name_col, F.col("_metadata.file_modification_time").alias("sent"), path.alias("later")).distinct()
+    order = Window.partitionBy(name_col).orderBy("sent", "later")
+    later = files.filter(F.col(name_col).isNotNull()).withColumn("place", F.row_number().over(order)).filter("place > 1")
+    return batch.join(F.broadcast(later.select("later")), path == F.col("later"), "left_anti")
+
+
 def _claim_batch(spark: SparkSession, paths: InboxPaths, start_id: int, sources: Mapping[str, str]):
     def process(batch: DataFrame, batch_id: int) -> None:
         ledger = earlier_batches(spark, paths.ledger, batch_id)
@@ -86,6 +100,13 @@ def _claim_batch(spark: SparkSession, paths: InboxPaths, start_id: int, sources:
     return process
 
 
+def _limited(reader, files_per_batch: int | None):
+    """Limit what one micro-batch takes: a number of files, or ``BATCH_BYTES`` if none is given."""
+    if files_per_batch is None:
+        return reader.option("maxBytesPerTrigger", BATCH_BYTES)
+    return reader.option("maxFilesPerTrigger", files_per_batch)
+
+
 def _archived(reader, archive_dir: str | None):
     """Ask the file source to move each file to ``archive_dir`` once its batch is committed."""
     if archive_dir is None:
@@ -104,14 +125,10 @@ def _run_available(stream: DataFrame, process, checkpoint: str, output_mode: str
     query.awaitTermination()
 
 
-def claim_inbox_stream(spark: SparkSession, inbox_dir: str, files_per_batch: int = 1,
+def claim_inbox_stream(spark: SparkSession, inbox_dir: str, files_per_batch: int | None = 1,
                        archive_dir: str | None = None) -> DataFrame:
     """The Parquet claim inbox as a file stream, oldest file first."""
-    reader = (
-        spark.readStream.schema(CLAIM_FILE_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .option("basePath", inbox_dir)
-    )
+    reader = _limited(spark.readStream.schema(CLAIM_FILE_SCHEMA).option("basePath", inbox_dir), files_per_batch)
     return _archived(reader, archive_dir).parquet(inbox_dir)
 
 
@@ -144,7 +161,7 @@ def run_claim_inbox(spark: SparkSession, inbox_dir: str, state_dir: str, start_i
 
 def _fixed_width_batch(spark: SparkSession, paths: InboxPaths):
     def process(batch: DataFrame, batch_id: int) -> None:
-        lines = number_text_lines(batch, name_col="file_name")
+        lines = number_text_lines(first_files(batch, "file_name"), name_col="file_name")
         ledger = earlier_batches(spark, paths.ledger, batch_id)
         if ledger is not None:
             lines = lines.join(ledger.select("file_name"), "file_name", "left_anti")
@@ -190,17 +207,14 @@ def _judge_lines(spark: SparkSession, paths: InboxPaths):
     return process
 
 
-def fixed_width_inbox_stream(spark: SparkSession, inbox_dir: str, files_per_batch: int = 1,
+def fixed_width_inbox_stream(spark: SparkSession, inbox_dir: str, files_per_batch: int | None = 1,
                              archive_dir: str | None = None) -> DataFrame:
     """The fixed-width inbox as a stream of text lines with their file metadata, oldest file first.
 
     Lines are read split by split (a large file is spread over tasks) and
     numbered per file in each micro-batch by ``number_text_lines``.
     """
-    reader = (
-        spark.readStream.format("text").schema(TEXT_FILE_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_batch).option("basePath", inbox_dir)
-    )
+    reader = _limited(spark.readStream.format("text").schema(TEXT_FILE_SCHEMA).option("basePath", inbox_dir), files_per_batch)
     return _archived(reader, archive_dir).load(inbox_dir).select("value", "file_name", "_metadata")
 
 
@@ -218,7 +232,7 @@ def accepted_lines_so_far(spark: SparkSession, state_dir: str) -> DataFrame:
     return accepted.select(*cols)
 
 
-def run_fixed_width_inbox(spark: SparkSession, inbox_dir: str, state_dir: str, files_per_batch: int = 1,
+def run_fixed_width_inbox(spark: SparkSession, inbox_dir: str, state_dir: str, files_per_batch: int | None = None,
                           archive_dir: str | None = None) -> DataFrame:
     """Process every text file now in the fixed-width inbox, resuming from the checkpoint; return accepted lines."""
     stream = fixed_width_inbox_stream(spark, inbox_dir, files_per_batch, archive_dir)
