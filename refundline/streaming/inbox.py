@@ -76,7 +76,7 @@ def first_files(batch: DataFrame, name_col: str) -> DataFrame:
 def _claim_batch(spark: SparkSession, paths: InboxPaths, start_id: int, sources: Mapping[str, str]):
     def process(batch: DataFrame, batch_id: int) -> None:
         ledger = earlier_batches(spark, paths.ledger, batch_id)
-        rows = batch.select(*[c.name for c in CLAIM_FILE_SCHEMA.fields])
+        rows = first_files(batch, "src_file_name").select(*[c.name for c in CLAIM_FILE_SCHEMA.fields])
         if ledger is not None:
             rows = rows.join(ledger.select("src_file_name"), "src_file_name", "left_anti")
         seq = earlier_batches(spark, paths.sequence, batch_id)
@@ -129,7 +129,7 @@ def claim_inbox_stream(spark: SparkSession, inbox_dir: str, files_per_batch: int
                        archive_dir: str | None = None) -> DataFrame:
     """The Parquet claim inbox as a file stream, oldest file first."""
     reader = _limited(spark.readStream.schema(CLAIM_FILE_SCHEMA).option("basePath", inbox_dir), files_per_batch)
-    return _archived(reader, archive_dir).parquet(inbox_dir)
+    return _archived(reader, archive_dir).parquet(inbox_dir).select("*", "_metadata")
 
 
 def claim_inbox_batches(spark: SparkSession, state_dir: str, start_id: int = claim_intake.DEFAULT_START_ID,
@@ -147,7 +147,7 @@ def accepted_claims_so_far(spark: SparkSession, state_dir: str) -> DataFrame:
 
 
 def run_claim_inbox(spark: SparkSession, inbox_dir: str, state_dir: str, start_id: int = claim_intake.DEFAULT_START_ID,
-                    sources: Mapping[str, str] = codes.SOURCE_CODES, files_per_batch: int = 1,
+                    sources: Mapping[str, str] = codes.SOURCE_CODES, files_per_batch: int | None = None,
                     archive_dir: str | None = None) -> DataFrame:
     """Process every file now in the Parquet claim inbox, resuming from the checkpoint; return all accepted claims.
 
