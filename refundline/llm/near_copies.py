@@ -26,7 +26,7 @@ from __future__ import annotations
 
 from bisect import bisect_right
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import lru_cache, reduce
 from math import exp, sqrt
 
 import numpy as np
@@ -43,6 +43,8 @@ SHINGLE_WORDS, SIMILAR_PERCENT = 5, 80
 SHARED_BLOCKS = 3
 # Members of a leader that one task compares, and up to how many are also compared with each other.
 MEMBERS_PER_TASK, SMALL_GROUP = 2_000, 50
+# Keys are shuffled in so many parts, one after the other; see ``shared_keys``.
+KEY_PARTS = 4
 
 _SPACE = np.isin(np.arange(256), [32, *range(9, 14)])
 _LOWER = np.arange(256) + 32 * ((np.arange(256) >= 65) & (np.arange(256) <= 90))
@@ -172,19 +174,23 @@ def index_texts(documents: DataFrame, words: int, percent: int) -> DataFrame:
         index, f"doc_id {id_type}, row_key long, n_shingles long, set_id long, keys array<long>")
 
 
-def block_lists(listed: DataFrame) -> DataFrame:
-    """Index lists by block (key, member) that have two different members, with their number of rows (company).
+def shared_keys(listed: DataFrame) -> DataFrame:
+    """The rows of ``listed`` whose key has two different members, with the key's number of rows (company).
 
-    Most blocks belong to one text only.  Little is kept of them, and lists are
+    Most keys belong to one text only.  Little is kept of them, and lists are
     summed up before they are shuffled and joined back, so that a very long one
-    is spread over tasks.
+    is spread over tasks.  Shuffling all keys at once would take several times
+    the texts' size on disk, so only a part of them is shuffled at a time.
     """
-    lists = listed.groupBy(F.col("key").alias("list")).agg(
-        F.count(F.lit(1)).alias("company"), F.min("member").alias("low"), F.max("member").alias("high"))
-    lists = materialize(lists.filter("low < high").select("list", "company"))
-    found = materialize(listed.join(lists, F.col("key") == F.col("list")).drop("list"))
-    discard(lists)
-    return found
+    found = []
+    for i in range(KEY_PARTS):
+        part = listed.filter(F.pmod("key", F.lit(KEY_PARTS)) == i)
+        lists = part.groupBy(F.col("key").alias("list")).agg(
+            F.count(F.lit(1)).alias("company"), F.min("member").alias("low"), F.max("member").alias("high"))
+        lists = materialize(lists.filter("low < high").select("list", "company"))
+        found.append(materialize(part.join(lists, F.col("key") == F.col("list")).drop("list")))
+        discard(lists)
+    return reduce(DataFrame.union, found)
 
 
 def index_lists(listed: DataFrame) -> DataFrame:
@@ -306,22 +312,30 @@ def list_differences(compared: DataFrame, percent: int) -> DataFrame:
     groups = large.groupBy("leader").agg(
         F.min(F.when(F.col("open"), F.col("d"))).alias("least_open"), F.min(F.when(F.col("linked"), F.col("d"))).alias("least_linked"),
         F.max("n_shingles").alias("largest"))
-    rows = large.join(groups.filter("least_open IS NOT NULL"), "leader")
+    groups = materialize(groups.filter("least_open IS NOT NULL"))
     partner = F.least("largest", F.floor(F.col("n_shingles") * 100 / percent))
     most = F.floor((F.col("n_shingles") + partner) * (100 - percent) / (100 + percent))
 
     def first(least: str) -> Column:
         return F.least(most, F.floor((F.col("d") - F.col(least) + most) / 2)) + 1
 
-    grams = materialize(rows.select(
-        "leader", "member", "open", first("least_open").alias("for_open"),
-        F.when(F.col("least_linked").isNotNull(), first("least_linked")).alias("for_linked"), F.explode("differing").alias("gram")))
-    shared = grams.groupBy("leader", "gram").agg(F.count(F.lit(1)).alias("n"))
-    rarest = Window.partitionBy("leader", "member").orderBy("n", "gram")
-    ranked = grams.join(shared, ["leader", "gram"]).withColumn("place", F.row_number().over(rarest)).filter("n > 1")
-    listed = ranked.withColumn("across", F.explode(F.array(F.lit(False), F.lit(True)))).filter(
-        "IF(across AND open, place <= for_linked, place <= for_open) AND (across OR open)")
-    return listed.select(F.xxhash64("leader", "gram", "across").alias("key"), "member", "open", "across")
+    members = materialize(large.join(groups, "leader").select(
+        "leader", "member", "open", "d", first("least_open").alias("for_open"),
+        F.when(F.col("least_linked").isNotNull(), first("least_linked")).alias("for_linked")))
+    grams = large.join(groups.select("leader"), "leader", "left_semi").select("leader", "member", F.explode("differing").alias("gram"))
+    shared = shared_keys(grams.select(F.xxhash64("leader", "gram").alias("key"), "leader", "member"))
+    # A member's n-grams that no other has are the rarest, so they take the first places.
+    own, listed = Window.partitionBy("leader", "member"), []
+    for i in range(KEY_PARTS):
+        part = shared.filter(F.pmod(F.xxhash64("member"), F.lit(KEY_PARTS)) == i)
+        ranked = part.withColumn("n_shared", F.count(F.lit(1)).over(own)).withColumn(
+            "rank", F.row_number().over(own.orderBy("company", "key"))).join(members, ["leader", "member"]).withColumn(
+            "place", F.col("d") - F.col("n_shared") + F.col("rank"))
+        placed = ranked.withColumn("across", F.explode(F.array(F.lit(False), F.lit(True)))).filter(
+            "IF(across AND open, place <= for_linked, place <= for_open) AND (across OR open)")
+        listed.append(materialize(placed.select(F.xxhash64("key", "across").alias("key"), "member", "open", "across")))
+    discard(groups, members, shared)
+    return reduce(DataFrame.union, listed)
 
 
 def connect(links: DataFrame) -> DataFrame:
@@ -361,7 +375,7 @@ def with_first(documents: DataFrame, words: int, percent: int) -> DataFrame:
     # The keys are the bulk of the index, so one copy of them is kept at a time.
     one_each = materialize(keyed.join(sets.select(F.col("first.row_key").alias("row_key")), "row_key", "left_semi").select("set_id", "keys"))
     discard(keyed)
-    lists = block_lists(one_each.select(F.explode("keys").alias("key"), F.col("set_id").alias("member")))
+    lists = shared_keys(one_each.select(F.explode("keys").alias("key"), F.col("set_id").alias("member")))
     discard(one_each)
     needed = lists.select(F.col("member").alias("set_id")).distinct().join(sets, "set_id").select(
         "set_id", F.col("first.row_key").alias("row_key"))
@@ -373,10 +387,13 @@ def with_first(documents: DataFrame, words: int, percent: int) -> DataFrame:
     groups_left, more = materialize(by_leader(left, outside=True)), False
     while not groups_left.isEmpty():
         compared = materialize(compare(groups_left, texts, words, percent))
-        links, more = links.union(links_of(compared)), True
-        differing = index_lists(list_differences(compared, percent))
+        links, more = links.union(materialize(links_of(compared))), True
         discard(lists, left, groups_left)
-        lists, left = differing, unjoined(differing, joined)
+        differing = list_differences(compared, percent)
+        discard(compared)
+        lists = index_lists(differing)
+        discard(differing)
+        left = unjoined(lists, joined)
         groups_left = materialize(by_list(left))
     discard(lists, left, groups_left, texts)
     groups = sets.join(connect(links) if more else joined, F.col("set_id") == F.col("node"), "left").select(

@@ -1,3 +1,4 @@
+import os
 import random
 import re
 from itertools import combinations
@@ -49,6 +50,30 @@ def test_groups_equal_brute_force(documents, words, monkeypatch, words_, percent
     assert {tuple(r) for r in found} == brute(rows, words_, percent)
 
 
+def test_lists_of_ngrams_leave_the_disk_once_used(spark, documents, words, monkeypatch):
+    """Blocks and differences take more room than the texts, so no copy of them outlasts its use."""
+    monkeypatch.setattr(near_copies, "SMALL_GROUP", 12)
+    written, materialize = [], near_copies.materialize
+
+    def noted(rows):
+        written.append(materialize(rows))
+        return written[-1]
+
+    monkeypatch.setattr(near_copies, "materialize", noted)
+    base, passage = words(120, 1), words(60, 2)
+    rows = [(i, edited(base, i % 9, i), None) for i in range(40)] + [(100 + i, passage + " " + words(3 + i, 100 + i), None) for i in range(40)]
+    near_copies.group_texts(documents(rows), 5, 80).collect()
+    bulky = [df for df in written if {"keys", "key", "differing", "gram"} & set(df.columns)]
+    assert any("differing" in df.columns for df in bulky)
+    assert not [path for df in bulky for path in df.inputFiles() if os.path.exists(path.removeprefix("file:"))]
+
+
+def test_keys_of_two_members_are_found(spark):
+    rows = [(k, m) for k in range(-20, 20) for m in range(k % 4)] + [(99, 1), (99, 1)]
+    found = near_copies.shared_keys(spark.createDataFrame(rows, "key long, member long"))
+    assert sorted(map(tuple, found.collect())) == sorted((k, m, k % 4) for k in range(-20, 20) if k % 4 > 1 for m in range(k % 4))
+
+
 def test_one_document_of_each_group_stays(documents, words):
     rows = [(1, words(50, 1), "a"), (2, words(50, 1), "b"), (3, words(50, 2), "a"), (3, words(50, 2), "a"), (4, None, "a"), (5, "", "a")]
     kept = near_copies.keep_first_copies(documents(rows))
