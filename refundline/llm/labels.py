@@ -6,8 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 FOLDS = 5
-# Labelled rows that a classifier learns from at most.
-TRAINING_ROWS = 20_000
 
 
 def held_out(doc_id: Column) -> Column:
@@ -15,14 +13,8 @@ def held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % FOLDS == 0, F.lit(False))
 
 
-def training_rows(features: DataFrame, labels: DataFrame, label: str, limit: int = TRAINING_ROWS) -> DataFrame:
-    """Labelled rows outside the held-out part, with their label as ``label``.
-
-    Beyond ``limit`` rows, those with the lowest hash of doc_id are used: the
-    same ones in every run.  They are few enough to broadcast, so the texts of
-    other documents aren't moved.
-    """
+def training_rows(features: DataFrame, labels: DataFrame, label: str) -> DataFrame:
+    """All labelled rows outside the held-out part, with their label as ``label``."""
     known = labels.filter(~held_out(F.col("doc_id")) & F.col(label).isNotNull()).select(
         F.col("doc_id").alias("_labelled"), F.col(label).cast("double").alias("label"))
-    chosen = known.orderBy(F.xxhash64("_labelled"), "_labelled").limit(limit)
-    return features.join(F.broadcast(chosen), F.col("doc_id") == F.col("_labelled")).drop("_labelled")
+    return features.join(known, F.col("doc_id") == F.col("_labelled")).drop("_labelled")

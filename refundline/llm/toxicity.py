@@ -188,12 +188,13 @@ class Speller:
 
 
 def learn_markers(documents: DataFrame, labels: DataFrame, costs: np.ndarray) -> tuple[DataFrame, dict[str, float], dict[str, float]]:
-    """A bounded number of labelled texts without copies, the weights of the markers found in them, and word costs.
+    """All labelled texts without copies, the weights of the markers found in them, and word costs.
 
     Word costs are negative log shares of frequent words and of all words that are markers.
 
     Copies of one text would make its rare words look like markers.  Texts that
     agree in the least of any of some hashes over their three-word runs count once.
+    They are told apart by those hashes alone, so texts are shuffled only once.
     """
 
     @F.arrow_udf("array<long>")
@@ -217,11 +218,14 @@ def learn_markers(documents: DataFrame, labels: DataFrame, costs: np.ndarray) ->
                 ["name", "toxic", "clean"])
 
     rows = training_rows(documents.select("doc_id", "text"), labels, "toxic")
-    distinct = rows.select("doc_id", "text", "label", least_runs("text").alias("runs"))
+    text_id = F.xxhash64("text").alias("text_id")
+    first_ones = rows.select("doc_id", text_id, "label", least_runs("text").alias("runs"))
     for i in range(COPY_HASHES):
-        first = F.min_by(F.struct("*"), F.struct("doc_id", "text")).alias("first")
-        distinct = distinct.groupBy(F.col("runs")[i]).agg(first).select("first.*")
-    distinct = materialize(distinct)
+        first = F.min_by(F.struct("*"), F.struct("doc_id", "text_id")).alias("first")
+        first_ones = first_ones.groupBy(F.col("runs")[i]).agg(first).select("first.*")
+    first_ones = materialize(first_ones.select("doc_id", "text_id", "label"))
+    texts = documents.select("doc_id", "text", text_id).join(first_ones, ["doc_id", "text_id"])
+    distinct = materialize(texts.dropDuplicates(["doc_id", "text_id"]).select("doc_id", "text", "label"))
     n = {r["label"]: r["n"] for r in distinct.groupBy("label").agg(F.count(F.lit(1)).alias("n")).collect()}
     toxic, clean = n.get(1.0, 0) + 0.5, n.get(0.0, 0) + 0.5
     counts = materialize(distinct.mapInArrow(count, "name string, toxic long, clean long").groupBy("name").agg(

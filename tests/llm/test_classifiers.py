@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from refundline.llm import quality, toxicity
-from refundline.llm.labels import held_out
+from refundline.llm.labels import held_out, training_rows
 
 LABELS = "doc_id long, quality int, toxic int"
 
@@ -40,6 +40,12 @@ def test_held_out_part(spark):
     assert ids == [i for i in range(200) if held(i)]
 
 
+def test_every_label_outside_the_held_out_part_is_learned_from(spark):
+    ids = spark.range(30_000).withColumnRenamed("id", "doc_id")
+    rows = training_rows(ids, ids.withColumn("toxic", (F.col("doc_id") % 2).cast("int")), "toxic")
+    assert rows.agg(F.count("*"), F.countDistinct("doc_id")).first() == (sum(not held(i) for i in range(30_000)),) * 2
+
+
 def test_rules_find_poor_texts(spark, documents, rows):
     kept = quality.keep_good(documents(rows), labels(spark, rows))
     ids = {r["doc_id"] for r in kept.collect()}
