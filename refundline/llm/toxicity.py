@@ -19,6 +19,7 @@ import zlib
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field, replace
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -49,6 +50,8 @@ PREFIXES = (4, 5, 6)
 LEAST_TEXTS, ERRORS, LEAST_WEIGHT = 5, 2.0, 1.0
 # Hashes by which copies among the labelled texts are found.
 COPY_HASHES = 3
+# Bits of the bitmap by which other texts are left out before the chosen ones are shuffled.
+CHOSEN_BITS = 2**25
 REMEMBERED = 200_000
 # Words that help to part spaced-out letters: so many, besides markers, of this length at most.
 FREQUENT_WORDS, LONGEST_WORD = 50_000, 24
@@ -58,9 +61,12 @@ TOXIC_SCORE = 0.5
 DISGUISED = re.compile(r"^(?=.*[^\W\d_]).*[\d@$!|+*._-]|([^\W\d_])\1\1").search
 # Quotes, brackets and the like may come before the first character, and punctuation after the last.
 SPACED = re.compile(r"(?<!\S)[^\w\s]*\S(?:\s{1,2}\S){3,}[^\w\s]*(?!\S)").findall
+# Only a text with two single characters in a row can hold such a run; most texts are ruled out fast.
+SINGLES = re.compile(r"\s\S\s{1,2}\S\s").search
 EDGES = " .,;:?\"'()[]{}<>#%&*=/\\~`^"
 
 
+@lru_cache(maxsize=10_000)
 def letter_class(c: str) -> int:
     if not c.isalpha():
         return OUTSIDE
@@ -111,7 +117,7 @@ def restore(word: str, costs: np.ndarray) -> str:
     """The likeliest plain spelling of a disguised lower-case word."""
     # For each run of the last three classes: cost, letters so far and the last letter's own sign.
     paths = {(OUTSIDE,) * (ORDER - 1): (0.0, None)}
-    before = ""
+    before, after = "", costs.data
     for c in word:
         options = [(letter, SIGN_COST) for letter in STANDS_FOR.get(c, "")] or ([(c, 0.0)] if c not in SEPARATORS else [])
         following: dict = {}
@@ -121,14 +127,14 @@ def restore(word: str, costs: np.ndarray) -> str:
                 ways.append((context, cost + (SEPARATOR_COST if c in SEPARATORS else REPEAT_COST), path))
             for letter, price in options:
                 k = letter_class(letter)
-                ways.append(((*context[1:], k), cost + price + float(costs[(*context, k)]), (letter, path)))
+                ways.append(((*context[1:], k), cost + price + after[(*context, k)], (letter, path)))
             for state, total, way in ways:
                 if state not in following or total < following[state][0]:
                     following[state] = (total, way)
         paths = following
         if c not in SEPARATORS:
             before = c
-    path = min((cost + float(costs[(*context, OUTSIDE)]), i, path) for i, (context, (cost, path)) in enumerate(paths.items()))[2]
+    path = min((cost + after[(*context, OUTSIDE)], i, path) for i, (context, (cost, path)) in enumerate(paths.items()))[2]
     letters = []
     while path:
         letters.append(path[0])
@@ -167,7 +173,9 @@ class Speller:
 
     costs: np.ndarray
     word_costs: dict[str, float] = field(default_factory=dict)
-    known: dict[str, object] = field(default_factory=dict)
+    # Words met so far, and the weights of those that are marked.
+    known: set[str] = field(default_factory=set)
+    marked: dict[str, float] = field(default_factory=dict)
 
     def readings(self, word: str) -> list[str]:
         plain = word.strip(EDGES).rstrip("!|+-_")
@@ -184,27 +192,68 @@ class Speller:
     def words(self, text: str | None) -> set[str]:
         """Distinct lower-case words, with runs of single characters as one spaced word each."""
         lower = (text or "").lower()
-        return {*lower.split(), *(" ".join(run.split()) for run in SPACED(lower))}
+        found = set(lower.split())
+        if SINGLES(lower):
+            found.update(" ".join(run.split()) for run in SPACED(lower))
+        return found
 
 
-def learn_markers(documents: DataFrame, labels: DataFrame, costs: np.ndarray) -> tuple[DataFrame, dict[str, float], dict[str, float]]:
-    """All labelled texts without copies, the weights of the markers found in them, and word costs.
-
-    Word costs are negative log shares of frequent words and of all words that are markers.
+def first_copies(documents: DataFrame, labels: DataFrame) -> DataFrame:
+    """doc_id, text_id and label of the labelled texts, of copies only one.
 
-    Copies of one text would make its rare words look like markers.  Texts that
-    agree in the least of any of some hashes over their three-word runs count once.
-    They are told apart by those hashes alone, so texts are shuffled only once.
+    Texts that agree in the least of any of some hashes over their three-word runs
+    are copies.  The hashes are taken where the texts lie, so that only numbers are
+    shuffled, however many documents have labels.
     """
 
     @F.arrow_udf("array<long>")
     def least_runs(texts: pa.Array) -> pa.Array:
-        def least(text: str | None) -> list[int]:
+        odd = np.arange(0x9E3779B1, 0x9E3779B1 + 2 * COPY_HASHES, 2, np.uint32)
+
+        def least(text: str | None) -> np.ndarray:
             w = (text or "").lower().encode().split()
-            runs = [zlib.crc32(b" ".join(w[i : i + 3])) for i in range(max(1, len(w) - 2))]
-            return [min((r * odd) % 2**32 for r in runs) for odd in range(0x9E3779B1, 0x9E3779B1 + 2 * COPY_HASHES, 2)]
+            runs = np.array([zlib.crc32(b" ".join(w[i : i + 3])) for i in range(max(1, len(w) - 2))], np.uint32)
+            return np.array([(runs * o).min() for o in odd], np.int64)
         return pa.array([least(t.as_py()) for t in texts], pa.list_(pa.int64()))
 
+    hashed = documents.select("doc_id", F.xxhash64("text").alias("text_id"), least_runs("text").alias("runs"))
+    first_ones = training_rows(hashed, labels, "toxic")
+    for i in range(COPY_HASHES):
+        first = F.min_by(F.struct("*"), F.struct("doc_id", "text_id")).alias("first")
+        first_ones = first_ones.groupBy(F.col("runs")[i]).agg(first).select("first.*")
+    return first_ones.select("doc_id", "text_id", "label")
+
+
+def chosen_texts(documents: DataFrame, chosen: DataFrame) -> DataFrame:
+    """doc_id, text and label of the documents in ``chosen`` (doc_id, text_id, label), each once.
+
+    A bitmap of fixed size, with a bit for each chosen text, rules out nearly all
+    others where they lie.  So the chosen texts are shuffled and not all texts.
+    """
+    bit = F.pmod("text_id", F.lit(CHOSEN_BITS))
+    one = F.call_function("shiftleft", F.lit(1).cast("long"), (bit % 64).cast("int"))
+    cells = chosen.groupBy(F.floor(bit / 64).alias("cell")).agg(F.bit_or(one).alias("bits")).toArrow()
+    bitmap = np.zeros(CHOSEN_BITS // 64, np.int64)
+    bitmap[cells["cell"].to_numpy()] = cells["bits"].to_numpy()
+    shipped = documents.sparkSession.sparkContext.broadcast(bitmap)
+
+    @F.arrow_udf("boolean")
+    def may_be_chosen(text_ids: pa.Array) -> pa.Array:
+        bits = text_ids.to_numpy() % CHOSEN_BITS
+        return pa.array((shipped.value[bits // 64] >> (bits % 64)) & 1 == 1)
+
+    texts = documents.select("doc_id", "text", F.xxhash64("text").alias("text_id")).filter(may_be_chosen("text_id"))
+    return texts.join(chosen, ["doc_id", "text_id"]).dropDuplicates(["doc_id", "text_id"]).select("doc_id", "text", "label")
+
+
+def learn_markers(documents: DataFrame, labels: DataFrame, costs: np.ndarray) -> tuple[DataFrame, dict[str, float], dict[str, float]]:
+    """All labelled texts without copies, the weights of the markers found in them, and word costs.
+
+    Word costs are negative log shares of frequent words and of all words that are markers.
+
+    Copies of one text would make its rare words look like markers, so they count once.
+    """
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         speller = Speller(costs)
         for batch in slices(batches):
@@ -217,15 +266,7 @@ def learn_markers(documents: DataFrame, labels: DataFrame, costs: np.ndarray) ->
                 [pa.array(names, pa.string()), *(pa.array([seen[k][n] for n in names], pa.int64()) for k in (1.0, 0.0))],
                 ["name", "toxic", "clean"])
 
-    rows = training_rows(documents.select("doc_id", "text"), labels, "toxic")
-    text_id = F.xxhash64("text").alias("text_id")
-    first_ones = rows.select("doc_id", text_id, "label", least_runs("text").alias("runs"))
-    for i in range(COPY_HASHES):
-        first = F.min_by(F.struct("*"), F.struct("doc_id", "text_id")).alias("first")
-        first_ones = first_ones.groupBy(F.col("runs")[i]).agg(first).select("first.*")
-    first_ones = materialize(first_ones.select("doc_id", "text_id", "label"))
-    texts = documents.select("doc_id", "text", text_id).join(first_ones, ["doc_id", "text_id"])
-    distinct = materialize(texts.dropDuplicates(["doc_id", "text_id"]).select("doc_id", "text", "label"))
+    distinct = materialize(chosen_texts(documents, materialize(first_copies(documents, labels))))
     n = {r["label"]: r["n"] for r in distinct.groupBy("label").agg(F.count(F.lit(1)).alias("n")).collect()}
     toxic, clean = n.get(1.0, 0) + 0.5, n.get(0.0, 0) + 0.5
     counts = materialize(distinct.mapInArrow(count, "name string, toxic long, clean long").groupBy("name").agg(
@@ -251,18 +292,25 @@ class ToxicityModel:
     intercept: float = 0.0
     coefficients: tuple[float, ...] = (0.0, 0.0, 0.0)
 
+    @cached_property
+    def starts(self) -> set[str]:
+        """The first letters of all markers; a word that begins otherwise has none."""
+        return {name[: PREFIXES[0]] for name in self.markers}
+
     def evidence(self, text: str | None, speller: Speller) -> tuple[float, float, float]:
         """Of the text's distinct marked words: the sum of weights, the greatest, and the log of their number."""
-        known = speller.known
+        known, marked, starts = speller.known, speller.marked, self.starts
         if len(known) > REMEMBERED:
             known.clear()
-        weights = []
-        for word in speller.words(text):
-            if (weight := known.get(word)) is None:
-                names = (n for r in speller.readings(word) if r for n in marker_names(r))
-                weight = known[word] = max((self.markers.get(n, 0.0) for n in names), default=0.0)
-            if weight:
-                weights.append(weight)
+            marked.clear()
+        words = speller.words(text)
+        new = words - known
+        for word in new:
+            likely = [r for r in speller.readings(word) if r[: PREFIXES[0]] in starts]
+            if likely and (weight := max(self.markers.get(n, 0.0) for r in likely for n in marker_names(r))):
+                marked[word] = weight
+        known |= new
+        weights = [marked[word] for word in marked.keys() & words]
         return sum(weights), max(weights, default=0.0), math.log1p(len(weights))
 
     def score(self, text: str | None, speller: Speller) -> float:

@@ -1,3 +1,4 @@
+import re
 import zlib
 
 import numpy as np
@@ -46,6 +47,30 @@ def test_every_label_outside_the_held_out_part_is_learned_from(spark):
     assert rows.agg(F.count("*"), F.countDistinct("doc_id")).first() == (sum(not held(i) for i in range(30_000)),) * 2
 
 
+def test_texts_are_not_shuffled_to_find_their_labels(spark, documents, rows):
+    broadcast = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = toxicity.first_copies(documents(rows + rows[:100]), labels(spark, rows))
+        plan = found._jdf.queryExecution().explainString(found._sc._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
+        assert sorted(r["doc_id"] for r in found.collect()) == [i for i, *_ in rows if not held(i)]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast)
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan)
+    assert shuffled and not [columns for columns in shuffled if re.search(r"\btext#", columns)]
+
+
+def test_only_chosen_texts_are_shuffled(spark, documents, rows):
+    """Of 700 texts three are chosen; a wrong doc_id for a text chooses nothing."""
+    table = documents(rows + rows[:100])
+    ids = {r["doc_id"]: r["id"] for r in table.select("doc_id", F.xxhash64("text").alias("id")).collect()}
+    chosen = spark.createDataFrame([(i, ids[i], 1.0) for i in (3, 200, 699)] + [(4, ids[6], 0.0)], "doc_id long, text_id long, label double")
+    found = toxicity.chosen_texts(table, chosen)
+    assert sorted(found.collect()) == [(i, rows[i][1], 1.0) for i in (3, 200, 699)]
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Join") < plan.index("may_be_chosen")
+
+
 def test_rules_find_poor_texts(spark, documents, rows):
     kept = quality.keep_good(documents(rows), labels(spark, rows))
     ids = {r["doc_id"] for r in kept.collect()}
