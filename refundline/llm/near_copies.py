@@ -7,7 +7,8 @@ hash.  The join skips work in two ways:
   positions, as many as two similar sets may have differences, plus a few.  So
   two similar sets agree on whole blocks.  Index lists are kept per block
   content: a text meets only texts that share a whole block with it and skips
-  all others, including the many that share just a common passage.
+  all others, including the many that share just a common passage.  Similar sets
+  share several blocks, so a text with fewer blocks in lists is skipped as well.
 * Answers of a similar set.  The texts of a list are not compared with each
   other but with one leader, the text that shares most blocks.  Texts linked to
   the leader are connected, whatever links they have among themselves.  Two
@@ -129,11 +130,16 @@ class Blocks:
                 return shared
         return max(SHARED_BLOCKS, differences // 2)
 
-    def keys(self, grams: np.ndarray) -> np.ndarray:
+    def keys(self, grams: np.ndarray) -> tuple[np.ndarray, list[int]]:
+        """A set's block keys, and how many of them it shares at least with a similar set.
+
+        Keys of odd levels are odd.  A set has keys of one even and one odd level,
+        and two similar sets share that many of one level.
+        """
         while self.bounds[-1] <= len(grams):
             self.bound(len(self.bounds))
         own = bisect_right(self.bounds, len(grams)) - 1
-        found = []
+        found, least = [], [0, 0]
         for level in (own, own + 1):
             if not self.differences(level):
                 continue  # Similar sets of this size are equal.
@@ -142,11 +148,14 @@ class Blocks:
             block = ((grams >> np.uint64(32)) * np.uint64(blocks)) >> np.uint64(32)
             first = np.flatnonzero(np.concatenate(([True], block[1:] != block[:-1])))
             salt = np.array([level], np.uint64) * _ODD[270]
-            found.append(_mix(np.add.reduceat(_mix(grams), first) + block[first] * _ODD[271] + salt))
+            listed = [_mix(np.add.reduceat(_mix(grams), first) + block[first] * _ODD[271] + salt)]
+            # Shared blocks that are empty count only if both sets list theirs.
+            least[level % 2] = max(shared - (blocks - len(first)), 1)
             if blocks - len(first) >= shared:
                 empty = np.setdiff1d(np.arange(blocks, dtype=np.uint64), block[first])
-                found.append(_mix(empty * _ODD[271] + salt))
-        return np.concatenate(found) if found else np.zeros(0, np.uint64)
+                listed.append(_mix(empty * _ODD[271] + salt))
+            found.extend(keys >> np.uint64(1) << np.uint64(1) | np.uint64(level % 2) for keys in listed)
+        return np.concatenate(found) if found else np.zeros(0, np.uint64), least
 
 
 def row_key() -> Column:
@@ -155,23 +164,27 @@ def row_key() -> Column:
 
 
 def index_texts(documents: DataFrame, words: int, percent: int) -> DataFrame:
-    """One row per text: doc_id, row_key, n_shingles, set_id (equal for equal sets) and its block keys."""
+    """One row per text: doc_id, row_key, n_shingles, set_id (equal for equal sets), its block keys and least_shared.
+
+    ``least_shared`` says how many keys, even or odd ones, a similar set has too.
+    """
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         blocks = Blocks(percent)
         for batch in slices(batches):
             sets = shingle_sets(batch.column("text").to_pylist(), words)
             ids = [int(_mix(_mix(s).sum(keepdims=True) + np.uint64(len(s))).view(np.int64)[0]) for s in sets]
-            keys = [blocks.keys(s) if len(s) else s for s in sets]
+            keys, least = zip(*(blocks.keys(s) if len(s) else (s, [0, 0]) for s in sets))
             ends = np.cumsum([0, *map(len, keys)], dtype=np.int32)
             yield pa.RecordBatch.from_arrays([
                 batch.column("doc_id"), batch.column("row_key"), pa.array([len(s) for s in sets], pa.int64()), pa.array(ids, pa.int64()),
                 pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(keys).view(np.int64))),
-            ], ["doc_id", "row_key", "n_shingles", "set_id", "keys"])
+                pa.array(least, pa.list_(pa.int32())),
+            ], ["doc_id", "row_key", "n_shingles", "set_id", "keys", "least_shared"])
 
     id_type = dict(documents.dtypes)["doc_id"]
     return documents.select("doc_id", "text", row_key().alias("row_key")).mapInArrow(
-        index, f"doc_id {id_type}, row_key long, n_shingles long, set_id long, keys array<long>")
+        index, f"doc_id {id_type}, row_key long, n_shingles long, set_id long, keys array<long>, least_shared array<int>")
 
 
 def shared_keys(listed: DataFrame) -> DataFrame:
@@ -193,6 +206,19 @@ def shared_keys(listed: DataFrame) -> DataFrame:
     return reduce(DataFrame.union, found)
 
 
+def with_enough_keys(lists: DataFrame, sets: DataFrame) -> DataFrame:
+    """The rows of ``lists`` whose member has as many keys in lists as it shares with a similar set.
+
+    Other members are linked with nothing.  Most texts that share a passage with
+    some others are among them, so they are neither compared nor followed further.
+    """
+    odd = F.pmod("key", F.lit(2)).cast("int")
+    counted = lists.groupBy("member", odd.alias("odd")).agg(F.count(F.lit(1)).alias("n")).join(
+        sets.select(F.col("set_id").alias("member"), "least_shared"), "member")
+    enough = counted.filter(F.col("n") >= F.col("least_shared")[F.col("odd")]).select(F.col("member").alias("kept"), "odd")
+    return materialize(lists.join(enough, (F.col("member") == F.col("kept")) & (odd == F.col("odd")), "left_semi"))
+
+
 def index_lists(listed: DataFrame) -> DataFrame:
     """Index lists that may hold new links, from rows (key, member, open, across).
 
@@ -325,16 +351,19 @@ def list_differences(compared: DataFrame, percent: int) -> DataFrame:
     grams = large.join(groups.select("leader"), "leader", "left_semi").select("leader", "member", F.explode("differing").alias("gram"))
     shared = shared_keys(grams.select(F.xxhash64("leader", "gram").alias("key"), "leader", "member"))
     # A member's n-grams that no other has are the rarest, so they take the first places.
+    # Where they fill all places to list, the member is linked with none of the others.
+    counted = shared.groupBy("leader", "member").agg(F.count(F.lit(1)).alias("n_shared"))
+    places = F.greatest("for_open", F.when(F.col("open"), F.col("for_linked")))
+    listing = materialize(members.join(counted, ["leader", "member"]).filter(F.col("d") - F.col("n_shared") < places))
     own, listed = Window.partitionBy("leader", "member"), []
     for i in range(KEY_PARTS):
         part = shared.filter(F.pmod(F.xxhash64("member"), F.lit(KEY_PARTS)) == i)
-        ranked = part.withColumn("n_shared", F.count(F.lit(1)).over(own)).withColumn(
-            "rank", F.row_number().over(own.orderBy("company", "key"))).join(members, ["leader", "member"]).withColumn(
-            "place", F.col("d") - F.col("n_shared") + F.col("rank"))
+        ranked = part.join(listing, ["leader", "member"]).withColumn(
+            "place", F.col("d") - F.col("n_shared") + F.row_number().over(own.orderBy("company", "key")))
         placed = ranked.withColumn("across", F.explode(F.array(F.lit(False), F.lit(True)))).filter(
             "IF(across AND open, place <= for_linked, place <= for_open) AND (across OR open)")
         listed.append(materialize(placed.select(F.xxhash64("key", "across").alias("key"), "member", "open", "across")))
-    discard(groups, members, shared)
+    discard(groups, members, shared, listing)
     return reduce(DataFrame.union, listed)
 
 
@@ -371,12 +400,15 @@ def with_first(documents: DataFrame, words: int, percent: int) -> DataFrame:
     keyed = materialize(index_texts(documents, words, percent))
     indexed = materialize(keyed.drop("keys"))
     sets = materialize(indexed.filter("n_shingles > 0").groupBy("set_id").agg(
-        F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key")).alias("first")))
+        F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key")).alias("first"),
+        F.min("least_shared").alias("least_shared")))
     # The keys are the bulk of the index, so one copy of them is kept at a time.
     one_each = materialize(keyed.join(sets.select(F.col("first.row_key").alias("row_key")), "row_key", "left_semi").select("set_id", "keys"))
     discard(keyed)
-    lists = shared_keys(one_each.select(F.explode("keys").alias("key"), F.col("set_id").alias("member")))
+    all_lists = shared_keys(one_each.select(F.explode("keys").alias("key"), F.col("set_id").alias("member")))
     discard(one_each)
+    lists = with_enough_keys(all_lists, sets)
+    discard(all_lists)
     needed = lists.select(F.col("member").alias("set_id")).distinct().join(sets, "set_id").select(
         "set_id", F.col("first.row_key").alias("row_key"))
     one_text = documents.select("text", row_key().alias("row_key")).join(needed, "row_key")
@@ -400,7 +432,7 @@ def with_first(documents: DataFrame, words: int, percent: int) -> DataFrame:
         "set_id", "first", F.coalesce("root", "set_id").alias("root"))
     least = groups.groupBy("root").agg(F.min("first").alias("first"))
     named = groups.select("set_id", "root").join(least, "root").select("set_id", "first")
-    return indexed.join(named, "set_id", "left").drop("set_id")
+    return indexed.join(named, "set_id", "left").drop("set_id", "least_shared")
 
 
 def group_texts(documents: DataFrame, words: int = SHINGLE_WORDS, percent: int = SIMILAR_PERCENT) -> DataFrame:

@@ -74,6 +74,21 @@ def test_keys_of_two_members_are_found(spark):
     assert sorted(map(tuple, found.collect())) == sorted((k, m, k % 4) for k in range(-20, 20) if k % 4 > 1 for m in range(k % 4))
 
 
+def test_texts_that_share_only_a_passage_are_not_compared(documents, words, monkeypatch):
+    compared, compare = [], near_copies.compare
+
+    def noted(groups, *args, **options):
+        compared.append(groups.count())
+        return compare(groups, *args, **options)
+
+    monkeypatch.setattr(near_copies, "compare", noted)
+    rows = [(i, f"{words(200, 10 + i)} {words(30, 1)}", None) for i in range(60)]
+    rows.append((60, rows[0][1] + " end", None))
+    found = near_copies.group_texts(documents(rows), 5, 80).collect()
+    assert {r["doc_id"]: r["component_id"] for r in found} == {i: i % 60 for i in range(61)}
+    assert compared == [1]
+
+
 def test_one_document_of_each_group_stays(documents, words):
     rows = [(1, words(50, 1), "a"), (2, words(50, 1), "b"), (3, words(50, 2), "a"), (3, words(50, 2), "a"), (4, None, "a"), (5, "", "a")]
     kept = near_copies.keep_first_copies(documents(rows))
